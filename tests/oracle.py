@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", float(f"{v:.9g}"))
     if isinstance(v, decimal.Decimal):
         return ("d", str(v.normalize()) if v == v else "nan")
     if isinstance(v, (list, tuple)):
