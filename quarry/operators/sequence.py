@@ -62,3 +62,21 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataF
     ).select("_p", "_carry")
     joined = inner.join(F.broadcast(carry), "_p", "left")
     return joined.withColumn(out, F.greatest(F.col("_m"), F.col("_carry"))).drop("_p", "_m", "_carry")
+
+
+def serial_ids(df: DataFrame, order: Sequence[str], start: int = 1, id_col: str = "id") -> DataFrame:
+    """Number rows start, start + 1, ... in ``order`` (a unique ordering).
+
+    Each range partition numbers its own rows; the offset of a partition is
+    the row count of the partitions before it (one summary row each).
+    """
+    ranged = _ranged(df, list(order))
+    w = Window.partitionBy("_p").orderBy(*order)
+    counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_p", "_off")
+    numbered = ranged.join(F.broadcast(offsets), "_p").withColumn(
+        id_col, (F.lit(start) + F.col("_off") + F.row_number().over(w) - 1).cast("long")
+    )
+    return numbered.drop("_p", "_off")
