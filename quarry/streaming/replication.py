@@ -4,9 +4,11 @@ The target is kept as versioned state: one version folder per micro-batch,
 ``v=<batch id>``, holding the latest change of every key since the last
 truncate (deletes kept as tombstones) and the last truncate itself.  The
 greatest lsn in the state is the last applied lsn; a change at or below it
-is ignored, so replays and restarts add nothing.  A micro-batch is replayed
-by recomputing from the version before it and overwriting its own version,
-which gives the same content.  The target table is the state's rows.
+is ignored, so replays and restarts add nothing.  A replayed micro-batch
+whose version is complete keeps that version (recomputing it would give the
+same content); an incomplete one is rebuilt from the version before it.  A
+complete version is never overwritten, so readers are never disturbed.  The
+target table is the state's rows.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import migration
 from quarry.session import fresh_dir, pin_utc
-from quarry.sources.tables import table_path
+from quarry.streaming.feeds import stream_source
 
 LOG_SCHEMA = ("lsn bigint, committed_at timestamp, op string, order_id bigint, customer_name string, "
               "amount decimal(10,2), created_at timestamp_ntz, applied_at timestamp")
@@ -71,6 +73,9 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, state_dir: str) -> DataFr
     """Apply one micro-batch of changes; returns the new state."""
     spark = batch.sparkSession
     pin_utc(spark)
+    path = f"{state_dir}/v={batch_id}"
+    if batch_id in _versions(spark, state_dir):
+        return spark.read.schema(STATE_SCHEMA).parquet(path)
     previous = read_state(spark, state_dir, before=batch_id)
     applied = previous.agg(F.max("lsn").alias("_w"))
     changes = (
@@ -80,7 +85,6 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, state_dir: str) -> DataFr
         .select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")])
     )
     new_state = compact(previous.unionByName(changes))
-    path = f"{state_dir}/v={batch_id}"
     new_state.write.mode("overwrite").parquet(path)
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
@@ -123,7 +127,7 @@ def sample_lag(source: DataFrame, target: DataFrame, batch_id: int, monitor_dir:
 def stream_replicate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate the whole change log as a stream; the target equals the source table."""
     run = fresh_dir(spark, "replication")
-    run_replication(spark, table_path(folder, "order_log"), f"{run}/state", f"{run}/checkpoint")
+    run_replication(spark, stream_source(folder, "order_log"), f"{run}/state", f"{run}/checkpoint")
     return target_rows(read_state(spark, f"{run}/state"))
 
 
@@ -131,7 +135,7 @@ def monitor_replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate the applied changes as a stream and sample the lag after each micro-batch."""
     run = fresh_dir(spark, "lag-monitor")
     source = migration.source_orders(spark, folder)
-    run_replication(spark, table_path(folder, "order_log"), f"{run}/state", f"{run}/checkpoint", applied_only=True,
+    run_replication(spark, stream_source(folder, "order_log"), f"{run}/state", f"{run}/checkpoint", applied_only=True,
                     monitor_dir=f"{run}/monitor", monitored_source=source)
     return read_monitor(spark, f"{run}/monitor")
 
