@@ -26,7 +26,7 @@ def get_customer_spending(spark: SparkSession, folder: str, customer_id: int | N
     """Total paid per renter (payment.customer_id); NULL when none."""
     db = tables(spark, folder)
     renters = _only(db.renter.select("customer_id"), "customer_id", customer_id)
-    pay = _only(db.payment, "customer_id", customer_id)
+    pay = db.payment if customer_id is None else db.where("payment", F.col("customer_id") == F.lit(customer_id))
     spend = pay.groupBy("customer_id").agg(money(F.sum("amount")).alias("total_spent"))
     return renters.join(spend, "customer_id", "left")
 
@@ -109,11 +109,18 @@ WHERE c.name = 'Crime' ORDER BY f.title, f.film_id
 
 
 def customer_rental_history(spark: SparkSession, folder: str, customer_id: int = 1) -> DataFrame:
-    """One renter's rentals with title and each payment, newest first."""
+    """One renter's rentals with title and each payment, newest first.
+
+    Only payments of the renter's rentals are deduplicated: the renter's
+    rentals are a small side that Spark can broadcast into the payment scan.
+    """
     db = tables(spark, folder)
     rentals = db.rental.filter(F.col("customer_id") == F.lit(customer_id)).select("rental_id", "rental_date", "inventory_id")
     films = db.inventory.select("inventory_id", "film_id").join(db.film.select("film_id", "title"), "film_id")
-    pay = db.payment.select("rental_id", "amount")
+    pay = (
+        db.raw("payment").join(rentals.select("rental_id"), "rental_id", "left_semi")
+        .dropDuplicates(["payment_id"]).select("rental_id", "amount")
+    )
     return (
         rentals.join(films, "inventory_id", "left")
         .join(pay, "rental_id", "left")
@@ -235,9 +242,11 @@ def get_customer_balance(spark: SparkSession, folder: str, effective_date: dt.da
         .groupBy("customer_id")
         .agg(F.sum("rental_rate").alias("fees"), F.sum(late).alias("late"))
     )
+    pay_cond = F.col("payment_date") <= cutoff
+    if customer_id is not None:
+        pay_cond = pay_cond & (F.col("customer_id") == F.lit(customer_id))
     paid = (
-        _only(db.payment, "customer_id", customer_id)
-        .filter(F.col("payment_date") <= cutoff)
+        db.where("payment", pay_cond)
         .groupBy("customer_id")
         .agg(F.sum("amount").alias("paid"))
     )
@@ -291,7 +300,7 @@ def rewards_report(spark: SparkSession, folder: str, min_monthly_purchases: int
     lo = F.expr(f"to_timestamp('{start.isoformat()} 00:00:00')")
     hi = F.expr(f"to_timestamp('{end.isoformat()} 00:00:00')")
     winners = (
-        db.payment.filter((F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
+        db.where("payment", (F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
         .filter((F.col("n") > min_monthly_purchases) & (F.col("total") > F.lit(min_dollar_amount_purchased)))

@@ -52,3 +52,14 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
+
+    def where(self, name: str, cond) -> DataFrame:
+        """Rows matching ``cond``, copies counted once.
+
+        Copies agree on every column, so a filter keeps all or none of a
+        key's copies; filtering before the copy removal lets the predicate
+        reach the Parquet scan.
+        """
+        df = self.raw(name).filter(cond)
+        keys = COPY_KEYS.get(name)
+        return df.dropDuplicates(keys) if keys else df
