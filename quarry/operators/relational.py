@@ -30,14 +30,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
 
 def rank_by_value(df: DataFrame, value: str, descending: bool = True,
                   rank_col: str = "rank", dense_col: str | None = None,
-                  percent_col: str | None = None) -> DataFrame:
+                  percent_col: str | None = None, value_is_count: bool = False) -> DataFrame:
     """Global rank, dense rank and percent rank of every row by ``value``.
 
     rank = 1 + rows with a strictly better value; dense rank = 1 + distinct
     better values; percent rank = (rank - 1) / (rows - 1), 0 for a single row.
-    The ranks are computed on the histogram of distinct values, which is at
-    most as large as the number of distinct values, and joined back, so no
-    task sees all rows.  NULL values rank last, after every non-NULL value.
+    The ranks are computed on the histogram of distinct values and joined
+    back, so no task sees all rows.  NULL values rank last, after every
+    non-NULL value.  ``value_is_count`` declares the value a count, which
+    bounds the histogram and lets it be broadcast.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
@@ -58,7 +59,14 @@ def rank_by_value(df: DataFrame, value: str, descending: bool = True,
             F.when(F.col("_total") > 1, (F.col(rank_col) - 1).cast("double") / (F.col("_total") - 1)).otherwise(F.lit(0.0)),
         )
         cols.append(percent_col)
-    return df.join(ranked.select(*cols), on=df[value].eqNullSafe(ranked[value]), how="inner").drop(ranked[value])
+    ranks = ranked.select(*cols)
+    if value_is_count:
+        # d distinct non-negative counts sum to at least d(d-1)/2, so a count
+        # column over N units has at most sqrt(2N) + 1 distinct values: the
+        # histogram stays small and is broadcast, which also keeps a value
+        # shared by many rows from becoming one join task.
+        ranks = F.broadcast(ranks)
+    return df.join(ranks, on=df[value].eqNullSafe(ranks[value]), how="inner").drop(ranks[value])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -23,14 +23,13 @@ def tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def payments_by_rental(db: Tables) -> DataFrame:
-    """Payments without verbatim copies, hash-partitioned by rental_id.
+    """Payments without verbatim copies, keyed for the join to rental.
 
-    The copy removal groups on (rental_id, payment_id); partitioning by
-    rental_id first lets the same shuffle serve the removal and the join to
-    rental, so payments are exchanged once.
+    Copies are removed by a hash aggregate on (rental_id, payment_id) that
+    combines map-side, so even a group of copies holding a large share of
+    the rows leaves each task as one row before the exchange.
     """
-    raw = db.raw("payment")
-    return raw.repartition("rental_id").dropDuplicates(["rental_id", "payment_id"])
+    return db.raw("payment").dropDuplicates(["rental_id", "payment_id"])
 
 
 def paid_rentals(db: Tables) -> DataFrame:

@@ -592,7 +592,8 @@ GROUP BY a.actor_id, a.first_name, a.last_name ORDER BY film_count DESC, actor_i
 def most_rented_films(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Films with rental rank <= k (ties at the cut kept), with dense rank."""
     db = tables(spark, folder)
-    ranked = rank_by_value(rentals_per_film(db), "rental_count", rank_col="rental_rank", dense_col="dense_rank")
+    ranked = rank_by_value(rentals_per_film(db), "rental_count", rank_col="rental_rank", dense_col="dense_rank",
+                           value_is_count=True)
     return (
         ranked.filter(F.col("rental_rank") <= k)
         .join(db.film.select("film_id", "title"), "film_id")
@@ -619,7 +620,7 @@ def rank_films_by_rentals(spark: SparkSession, folder: str) -> DataFrame:
     """Every rented film with rank, dense rank and percent rank by rentals."""
     db = tables(spark, folder)
     ranked = rank_by_value(rentals_per_film(db), "rental_count", rank_col="rental_rank", dense_col="dense_rank",
-                           percent_col="pct_rank")
+                           percent_col="pct_rank", value_is_count=True)
     return ranked.select("film_id", F.col("rental_count").cast("long").alias("rental_count"), "rental_rank", "dense_rank", "pct_rank")
 
 
