@@ -102,3 +102,12 @@ def with_serial_ids(df: DataFrame, order: Sequence[Column], start: Column | int,
     start_col = start if isinstance(start, Column) else F.lit(start)
     w = Window.orderBy(*order)
     return df.withColumn(id_col, (start_col + F.row_number().over(w) - 1).cast("long"))
+
+
+def partition_profile(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows per partition after a round-robin repartition into ``partitions``."""
+    return (
+        df.repartition(partitions)
+        .groupBy(F.spark_partition_id().alias("partition_id"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )

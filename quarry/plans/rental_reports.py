@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import bucketize, capitalize, full_name, money, ratio, sorted_join
-from quarry.operators.relational import rank_by_value, top_k
+from quarry.operators.relational import partition_profile, rank_by_value, top_k
 from quarry.plans.rental_paths import (
     category_links,
     rentals_per_film,
@@ -736,3 +736,9 @@ SELECT * FROM (
   FROM returned r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
   GROUP BY f.title ORDER BY avg_days DESC, f.title LIMIT 10) t
 """
+
+
+def rental_partition_profile(spark: SparkSession, folder: str, partitions: int = 16) -> DataFrame:
+    """Rows per partition when the rental table is spread over ``partitions``,
+    to check balance before a large join."""
+    return partition_profile(tables(spark, folder).rental, partitions)

@@ -63,3 +63,9 @@ class Tables:
         df = self.raw(name).filter(cond)
         keys = COPY_KEYS.get(name)
         return df.dropDuplicates(keys) if keys else df
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Register tables as temporary views (copies counted once) for SQL users."""
+    for name in names:
+        load(spark, folder, name).createOrReplaceTempView(name)

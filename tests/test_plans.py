@@ -63,3 +63,18 @@ def test_top_k_is_take_ordered(spark, sf001):
 def test_per_category_top_n_limits_before_shuffle(spark, sf001):
     plan = _plan(rental_reports.top_films_per_category(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_partition_profile_counts_every_row(spark, sf001):
+    profile = rental_reports.rental_partition_profile(spark, sf001, partitions=4).collect()
+    total = spark.read.parquet(os.path.join(sf001, "rental.parquet")).count()
+    assert sum(r.row_count for r in profile) == total and len(profile) == 4
+    assert max(r.row_count for r in profile) - min(r.row_count for r in profile) <= 1
+
+
+def test_views_answer_sql(spark, sf0001):
+    from quarry.sources.tables import register_views
+
+    register_views(spark, sf0001, ["payment"])
+    n = spark.sql("SELECT count(*) AS n FROM payment").first().n
+    assert n == spark.read.parquet(os.path.join(sf0001, "payment.parquet")).dropDuplicates(["payment_id"]).count()
