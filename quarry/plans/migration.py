@@ -327,9 +327,17 @@ def validate(source: DataFrame, target: DataFrame, row_limit: int | None = 100)
     return parts.unionByName(lag).unionByName(overall)
 
 
+def _stored_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Source and target built once and stored, so several checks read them cheaply."""
+    work = fresh_dir(spark, "sides")
+    source = _write_table(spark, source_orders(spark, folder), f"{work}/source", "source")
+    target = _write_table(spark, target_orders(spark, folder), f"{work}/target", "target")
+    return source, target
+
+
 def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail the migration from the stats, checksum and row checks."""
-    return validate(source_orders(spark, folder), target_orders(spark, folder))
+    return validate(*_stored_sides(spark, folder))
 
 
 def passed(validation: DataFrame) -> bool:
@@ -342,7 +350,7 @@ def record_cutover(spark: SparkSession, folder: str, now: dt.datetime | None = N
                    force: bool = False, marker_path: str | None = None) -> DataFrame:
     """Append a cutover marker when validation passes (or is forced); return
     the newest marker of the marker table."""
-    source, target = source_orders(spark, folder), target_orders(spark, folder)
+    source, target = _stored_sides(spark, folder)
     return _record(spark, source, target, validate(source, target), now, user, force, marker_path)
 
 
