@@ -104,12 +104,18 @@ FROM sales GROUP BY p_partkey, product ORDER BY revenue DESC, p_partkey LIMIT 5
 
 
 def _per_customer(db: Tables) -> DataFrame:
-    """o_custkey, revenue, lines, units: summed per (order, part), then per order, then per customer."""
-    per_order_part = _per_part(db.lineitem, "l_orderkey")
-    priced = _priced(per_order_part, db)
-    per_order = priced.groupBy("l_orderkey").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-        F.sum("tlines").alias("tlines"),
+    """o_custkey with revenue, lines, units and priced lines, summed per order.
+
+    Line items rarely repeat a part within an order, so the price is joined
+    per line and the first aggregate is per order (several lines each),
+    before the order join.
+    """
+    part = db.part.select(F.col("p_partkey").alias("l_partkey"), "p_retailprice")
+    lines = db.lineitem.select("l_orderkey", "l_partkey", "l_quantity").join(part, "l_partkey")
+    total = F.col("l_quantity") * F.col("p_retailprice")
+    per_order = lines.groupBy("l_orderkey").agg(
+        F.sum(total).alias("revenue"), F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("units"),
+        F.count(total).alias("tlines"),
     )
     orders = db.orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
     return per_order.join(orders, "l_orderkey")
