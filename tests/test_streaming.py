@@ -105,3 +105,18 @@ def test_replication_rewrites_only_touched_buckets(spark, tmp_path):
     assert rows == {7: "again"}
     replication.apply_micro_batch(second, 3, state)
     assert {r.order_id for r in replication.target_rows(replication.read_state(spark, state)).collect()} == {7}
+
+
+def test_landing_file_stream_in_waves_removes_consumed_files(spark, sf0001, tmp_path):
+    feed = read_raw(spark, sf0001, "market_feed").filter(F.col("feed").isin(*M.BAR_FEEDS))
+    cut = F.lit("2025-03-07 00:00:00").cast("timestamp")
+    landing, tables, ck = str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "ck")
+    for wave in [feed.filter(F.col("landed_at") < cut), feed.filter(F.col("landed_at") >= cut)]:
+        M.stage_landings(wave, landing)
+        feeds.run_landing_stream(spark, landing, tables, ck, M.BAR_FEEDS, remove_consumed=True)
+    got = feeds.intraday_tables(spark, tables)
+    expected = M.bars_from_feed(spark, sf0001, M.BAR_FEEDS)
+    assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+    left = [f for _, _, files in os.walk(landing) for f in files if f.endswith(".txt")]
+    empty = feed.groupBy("file_name", "landed_at").agg(F.count("record").alias("n")).filter("n = 0").count()
+    assert len(left) == empty
