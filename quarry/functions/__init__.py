@@ -9,3 +9,5 @@ from quarry.functions.columns import (
     round_half_up_div,
     sorted_join,
 )
+
+__all__ = ["bucketize", "capitalize", "full_name", "money", "ratio", "round_half_up_div", "sorted_join"]

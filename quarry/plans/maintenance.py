@@ -22,7 +22,7 @@ from quarry.operators.sequence import serial_ids
 from quarry.plans import rental_reports
 from quarry.plans.rental_paths import tables
 from quarry.session import fresh_dir
-from quarry.sources.versioned import read_current, write_version
+from quarry.sources.versioned import discard, publish, read_current, write_staged, write_version
 
 DEFAULT_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -65,18 +65,22 @@ def stored_view(spark: SparkSession, views_dir: str, name: str) -> DataFrame:
 def refresh_reporting_views(spark: SparkSession, folder: str, views_dir: str | None = None) -> DataFrame:
     """Recompute and store the film revenue, monthly revenue and category sales summaries.
 
-    Each summary is written as a new version; the film revenue summary must
-    be unique on title, otherwise the refresh fails before anything is
-    written and the previous copies stay current.
+    Each summary is written once under a staging name; the film revenue copy
+    is checked for a repeated title on what was written, and only when the
+    check passes are the three copies published as new versions.  A failed
+    refresh discards its staged copies and the previous versions stay current.
     """
     views_dir = views_dir or fresh_dir(spark, "reporting-views")
-    frames = {name: fn(spark, folder) for name, (fn, _) in REPORTING_VIEWS.items()}
-    if key_counts(frames["film_revenue"], ["title"]).limit(1).count():
+    staged = {name: write_staged(fn(spark, folder), f"{views_dir}/{name}") for name, (fn, _) in REPORTING_VIEWS.items()}
+    film_rev = spark.read.parquet(staged["film_revenue"])
+    if key_counts(film_rev, ["title"]).limit(1).count():
+        for path in staged.values():
+            discard(spark, path)
         raise DuplicateKeyError("film_revenue has a repeated title")
     counts = []
-    for name, df in frames.items():
-        path = write_version(df, f"{views_dir}/{name}")
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name, path in staged.items():
+        published = publish(spark, path)
+        counts.append(spark.read.parquet(published).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:

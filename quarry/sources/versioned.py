@@ -3,7 +3,9 @@
 A versioned table is a folder of immutable versions ``v<sortable id>``.  A
 refresh writes a new version; Spark's job commit marks it complete with a
 ``_SUCCESS`` file, and readers take the greatest complete version.  A reader
-holding the old version keeps reading it while the new one is written.
+holding the old version keeps reading it while the new one is written.  A
+copy can also be written under a staging name ``s<id>``, checked, and then
+published by renaming it to ``v<id>``, or discarded.
 """
 
 from __future__ import annotations
@@ -33,10 +35,35 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{max(names)}" if names else None
 
 
+def _new_id() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_staged(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` under a staging name that readers ignore; return its path."""
+    path = f"{table_dir.rstrip('/')}/s{_new_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, staged_path: str) -> str:
+    """Make a staged copy the newest version (a rename; readers of older versions are unaffected)."""
+    fs, src, jvm = _fs(spark, staged_path)
+    target = jvm.org.apache.hadoop.fs.Path(src.getParent(), "v" + src.getName()[1:])
+    if not fs.rename(src, target):
+        raise OSError(f"could not publish {staged_path}")
+    return target.toString()
+
+
+def discard(spark: SparkSession, staged_path: str) -> None:
+    """Delete a staged copy written by this run."""
+    fs, src, _ = _fs(spark, staged_path)
+    fs.delete(src, True)
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version and return its path."""
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_dir.rstrip('/')}/{version}"
+    path = f"{table_dir.rstrip('/')}/v{_new_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
