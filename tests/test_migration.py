@@ -151,3 +151,40 @@ def test_validation_passes_on_identical_sides(spark, small_log):
     empty = src.limit(0)
     both_empty = M.compare_checksums(empty, empty).first()
     assert both_empty.source_rows == 0 and both_empty.source_digest == 0 and both_empty.match
+
+
+def test_command_line_exit_status(spark, small_log, tmp_path):
+    from quarry.__main__ import main
+
+    assert main(["run-migration", "--tables", small_log, "--work", str(tmp_path / "w1")]) == 1
+    assert main(["run-migration", "--tables", small_log, "--work", str(tmp_path / "w2"), "--force"]) == 0
+    markers = spark.read.parquet(str(tmp_path / "w2" / "cutover_marker")).collect()
+    assert len(markers) == 1 and markers[0].executed_by == "migration"
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_replay_matches_step_by_step_on_random_logs(spark, tmp_path, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2025, 5, 20, tzinfo=dt.timezone.utc)
+    rows, table = [], {}
+    for lsn in range(1, 300):
+        op = rng.choices(["insert", "update", "delete", "truncate", "snapshot"], [5, 5, 2, 0.2, 1])[0]
+        oid = None if op == "truncate" else rng.randint(1, 25)
+        name = None if op in ("delete", "truncate") or rng.random() < 0.1 else rng.choice(["a", "B ", "", "ccc"])
+        amount = None if op in ("delete", "truncate") else decimal.Decimal(rng.randint(0, 9999)) / 100
+        rows.append((lsn, base, op, oid, name, amount, None, base))
+        if rng.random() < 0.1:
+            rows.append(rows[-1])  # a replayed change row
+        if op == "truncate":
+            table = {}
+        elif op == "delete":
+            table.pop(oid, None)
+        else:
+            table[oid] = (name, amount)
+    folder = tmp_path / "t"
+    rng.shuffle(rows)
+    spark.createDataFrame(rows, LOG_SCHEMA).repartition(4).write.parquet(str(folder / "order_log.parquet"))
+    got = {r.order_id: (r.customer_name, r.amount) for r in M.source_orders(spark, str(folder)).collect()}
+    assert got == table
