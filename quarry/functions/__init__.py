@@ -1,6 +1,7 @@
 """Column expressions built from Spark's native functions (no Python UDFs)."""
 
 from quarry.functions.columns import (
+    array_pick,
     bucketize,
     capitalize,
     full_name,
@@ -10,4 +11,4 @@ from quarry.functions.columns import (
     sorted_join,
 )
 
-__all__ = ["bucketize", "capitalize", "full_name", "money", "ratio", "round_half_up_div", "sorted_join"]
+__all__ = ["array_pick", "bucketize", "capitalize", "full_name", "money", "ratio", "round_half_up_div", "sorted_join"]

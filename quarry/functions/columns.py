@@ -31,11 +31,11 @@ def ratio(numer: Column, denom: Column) -> Column:
 def round_half_up_div(numer: Column, denom: Column, scale: int) -> Column:
     """numer / denom rounded half away from zero to ``scale`` digits, exactly.
 
-    Both sides are decimals; the quotient is taken at 20 fractional digits
-    before the final rounding.
+    Both sides are decimals; the quotient is taken at 18 fractional digits
+    before the final rounding.  NULL when denom is 0 or NULL.
     """
     q = numer.cast("decimal(38,18)") / denom.cast("decimal(38,0)")
-    return F.round(q, scale)
+    return F.when(denom != 0, F.round(q, scale))
 
 
 def capitalize(c: Column) -> Column:
@@ -61,3 +61,8 @@ def bucketize(c: Column, bounds: Sequence[tuple[float, str]], otherwise: str, nu
 def sorted_join(values: Column, sep: str = ", ") -> Column:
     """Join an array of strings in ascending (code point) order."""
     return F.array_join(F.array_sort(values), sep)
+
+
+def array_pick(arr: Column, index: int) -> Column:
+    """The 1-based ``index``-th element of an array; NULL when out of range."""
+    return F.try_element_at(arr, F.lit(index))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import bucketize, ratio
+from quarry.functions.columns import bucketize, ratio, round_half_up_div
 from quarry.operators.relational import top_k
 from quarry.session import fresh_dir, pin_utc
 from quarry.sources.tables import Tables
@@ -288,7 +288,7 @@ def employee_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
-    avg = F.round(F.col("total").cast("decimal(38,18)") / F.col("paid").cast("decimal(38,0)"), 2)
+    avg = round_half_up_div(F.col("total"), F.col("paid"), 2)
     return per_dept.select(
         "department", "employee_count", avg.cast("decimal(14,2)").alias("avg_salary"),
         "min_salary", "max_salary",
