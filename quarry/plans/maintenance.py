@@ -345,19 +345,18 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
 # ---------------------------------------------------------------- partitioned payments
 
 
-def monthly_payment_partitions(spark: SparkSession, folder: str, out_path: str | None = None,
-                               files_per_month: int = 8) -> DataFrame:
+def monthly_payment_partitions(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Store payments partitioned by UTC calendar month; rows and totals per month.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of
-    payment_id (deterministic, so a retried task writes the same rows), so a
-    busy month is written by several tasks and no month becomes one task.
+    Payments are range-partitioned on payment_date before the write, so each
+    task holds a contiguous stretch of dates and writes into one or two
+    months: a busy month is written by as many tasks as its size needs, and
+    the number of files stays close to the number of tasks.
     """
     db = tables(spark, folder)
     out_path = out_path or fresh_dir(spark, "payment-by-month")
     pay = db.payment.withColumn("month", F.trunc(F.to_date("payment_date"), "month"))
-    spread = F.pmod(F.xxhash64("payment_id"), F.lit(files_per_month))
-    pay.repartition(F.col("month"), spread).sortWithinPartitions("month", "payment_date").write.mode(
+    pay.repartitionByRange("payment_date", "payment_id").sortWithinPartitions("payment_date").write.mode(
         "overwrite").partitionBy("month").parquet(out_path)
     stored = spark.read.parquet(out_path)
     return stored.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"), money(F.sum("amount")).alias("total"))
