@@ -188,3 +188,39 @@ def test_replay_matches_step_by_step_on_random_logs(spark, tmp_path, seed):
     spark.createDataFrame(rows, LOG_SCHEMA).repartition(4).write.parquet(str(folder / "order_log.parquet"))
     got = {r.order_id: (r.customer_name, r.amount) for r in M.source_orders(spark, str(folder)).collect()}
     assert got == table
+
+
+def _stats_by_hand(rows):
+    amounts = [r.amount for r in rows if r.amount is not None]
+    created = [r.created_at for r in rows if r.created_at is not None]
+    cents = decimal.Decimal("0.01")
+
+    def ts(v):
+        return None if v is None else v.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+    total = sum(amounts, decimal.Decimal(0))
+    avg = (total / len(amounts)).quantize(decimal.Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP) if amounts else decimal.Decimal(0)
+    return {
+        "total_count": str(len(rows)),
+        "total_amount": str(total.quantize(cents)),
+        "avg_amount": f"{avg:.6f}",
+        "max_amount": str(max(amounts).quantize(cents)) if amounts else "0.00",
+        "min_amount": str(min(amounts).quantize(cents)) if amounts else "0.00",
+        "oldest": ts(min(created)) if created else None,
+        "newest": ts(max(created)) if created else None,
+        "days_with_orders": str(len({c.date() for c in created})),
+        "customer_count": str(len({r.customer_name for r in rows if r.customer_name is not None})),
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_stats_by_hand(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    source = _stats_by_hand(M.source_orders(spark, folder).collect())
+    target = _stats_by_hand(M.target_orders(spark, folder).collect())
+    got = {r.metric: r for r in M.compare_order_stats(spark, folder).collect()}
+    assert set(got) == set(source)
+    for metric in source:
+        assert got[metric].source == source[metric], metric
+        assert got[metric].target == target[metric], metric
+        assert got[metric].match == (source[metric] == target[metric])
