@@ -327,12 +327,37 @@ def validate(source: DataFrame, target: DataFrame, row_limit: int | None = 100)
     return parts.unionByName(lag).unionByName(overall)
 
 
+def both_sides(changes: DataFrame) -> DataFrame:
+    """Source and replica rows of every key from one pass over the change log.
+
+    order_id, then ``s`` and ``t``: the latest change for the source (all
+    changes after the last truncate) and for the replica (applied changes
+    after the last applied truncate), from one aggregate.
+    """
+    truncates = changes.filter(F.col("op") == "truncate").agg(
+        F.max("lsn").alias("_ts"), F.max(F.when(F.col("applied_at").isNotNull(), F.col("lsn"))).alias("_tt"))
+    rows = changes.filter((F.col("op") != "truncate") & F.col("order_id").isNotNull()).join(
+        F.broadcast(truncates), how="cross")
+    packed = F.struct(F.col("op"), *[F.col(c) for c in VALUE_COLUMNS])
+    in_source = F.col("_ts").isNull() | (F.col("lsn") > F.col("_ts"))
+    in_target = F.col("applied_at").isNotNull() & (F.col("_tt").isNull() | (F.col("lsn") > F.col("_tt")))
+    return rows.groupBy("order_id").agg(
+        F.max_by(packed, F.when(in_source, F.col("lsn"))).alias("s"),
+        F.max_by(packed, F.when(in_target, F.col("lsn"))).alias("t"),
+    )
+
+
+def _side(both: DataFrame, side: str) -> DataFrame:
+    present = F.col(f"{side}.op").isNotNull() & (F.col(f"{side}.op") != "delete")
+    return both.filter(present).select("order_id", *[F.col(f"{side}.{c}").alias(c) for c in VALUE_COLUMNS])
+
+
 def _stored_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Source and target built once and stored, so several checks read them cheaply."""
-    work = fresh_dir(spark, "sides")
-    source = _write_table(spark, source_orders(spark, folder), f"{work}/source", "source")
-    target = _write_table(spark, target_orders(spark, folder), f"{work}/target", "target")
-    return source, target
+    """Source and target built in one pass, stored once, read by several checks."""
+    path = fresh_dir(spark, "sides")
+    both_sides(change_log(spark, folder)).write.mode("overwrite").parquet(path)
+    both = spark.read.parquet(path)
+    return _side(both, "s"), _side(both, "t")
 
 
 def validate_migration(spark: SparkSession, folder: str) -> DataFrame:

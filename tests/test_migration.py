@@ -224,3 +224,11 @@ def test_order_stats_by_hand(spark, data_root, scale):
         assert got[metric].source == source[metric], metric
         assert got[metric].target == target[metric], metric
         assert got[metric].match == (source[metric] == target[metric])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_sides_equal_separate_replays(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    source, target = M._stored_sides(spark, folder)
+    assert sorted(source.collect()) == sorted(M.source_orders(spark, folder).collect())
+    assert sorted(target.collect()) == sorted(M.target_orders(spark, folder).collect())
