@@ -274,13 +274,17 @@ FOREIGN_KEYS = [
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row, per reference."""
+    """Child rows whose non-NULL reference has no parent row, per reference.
+
+    Each reference is an anti-join (repeated parent keys do not change it,
+    so parents are not deduplicated); repeated child rows collapse at the end.
+    """
     db = tables(spark, folder)
     parts = []
     for child, column, parent, parent_col in FOREIGN_KEYS:
         child_df = db.raw(child)
         first = child_df.columns[0]
-        keys = db.raw(parent).select(F.col(parent_col).alias(column)).distinct()
+        keys = db.raw(parent).select(F.col(parent_col).alias(column))
         orphans = child_df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti").select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
             F.col(first).cast("long").alias("child_key"), F.col(column).cast("long").alias("missing_value"),
