@@ -117,6 +117,12 @@ FROM ({CURRENT_ORDERS_SQL}) o GROUP BY 1 ORDER BY order_date DESC NULLS LAST
 """
 
 
+def log_end_time(spark: SparkSession, folder: str) -> dt.datetime:
+    """Wall-clock UTC time of the last commit in the log (a one-row aggregate)."""
+    value = change_log(spark, folder).agg(F.max("committed_at").cast("timestamp_ntz").alias("t")).first().t
+    return value or dt.datetime(1970, 1, 1)
+
+
 def _log_end(spark: SparkSession, folder: str) -> Column:
     """Wall-clock UTC time of the last commit in the log, as a one-row frame column."""
     return change_log(spark, folder).agg(F.max("committed_at").cast("timestamp_ntz").alias("_as_of"))
@@ -374,8 +380,10 @@ def passed(validation: DataFrame) -> bool:
 def record_cutover(spark: SparkSession, folder: str, now: dt.datetime | None = None, user: str = "migration",
                    force: bool = False, marker_path: str | None = None) -> DataFrame:
     """Append a cutover marker when validation passes (or is forced); return
-    the newest marker of the marker table."""
+    the newest marker of the marker table.  ``now`` defaults to the time of
+    the last commit in the log."""
     source, target = _stored_sides(spark, folder)
+    now = now or log_end_time(spark, folder)
     return _record(spark, source, target, validate(source, target), now, user, force, marker_path)
 
 
@@ -413,6 +421,7 @@ def run_migration(spark: SparkSession, folder: str, now: dt.datetime | None = No
     into a non-zero exit status).
     """
     work_dir = work_dir or fresh_dir(spark, "migration")
+    now = now or log_end_time(spark, folder)
     target = replicate_orders(spark, folder, f"{work_dir}/target_orders")
     source = current_orders(spark, folder, f"{work_dir}/source_orders")
     validation = validate(source, target)
@@ -509,8 +518,9 @@ def diff_snapshots(before: DataFrame, after: DataFrame, now: dt.datetime, user:
 
 def audit_snapshot_diff(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                         user: str = "replicator") -> DataFrame:
-    """Net changes from the replica (before) to the source (after)."""
-    now = now or dt.datetime(2025, 5, 21, tzinfo=dt.timezone.utc)
+    """Net changes from the replica (before) to the source (after); ``now``
+    defaults to the time of the last commit in the log."""
+    now = now or log_end_time(spark, folder).replace(tzinfo=dt.timezone.utc)
     return diff_snapshots(target_orders(spark, folder), source_orders(spark, folder), now, user)
 
 
