@@ -392,7 +392,6 @@ MARKER_SCHEMA = "cutover_time timestamp_ntz, source_row_count bigint, target_row
 
 def _record(spark, source, target, validation, now, user, force, marker_path) -> DataFrame:
     marker_path = marker_path or fresh_dir(spark, "cutover-marker")
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if force or passed(validation):
         counts = sync_status(source, target).select(
             F.lit(now).cast("timestamp_ntz").alias("cutover_time"),
