@@ -22,6 +22,7 @@ from quarry.operators.sequence import serial_ids
 from quarry.plans import rental_reports
 from quarry.plans.rental_paths import tables
 from quarry.session import fresh_dir
+from quarry.sources.tables import read_or_empty
 from quarry.sources.versioned import discard, publish, read_current, write_staged, write_version
 
 DEFAULT_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -34,13 +35,6 @@ def _now(now: dt.datetime | None) -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- stored summaries
 
 REPORTING_VIEWS = {
@@ -96,7 +90,7 @@ def log_database_stats(spark: SparkSession, folder: str, now: dt.datetime | None
     """Append one row of renter, rental and payment counts to the analytics log."""
     db = tables(spark, folder)
     log_path = log_path or fresh_dir(spark, "analytics-log")
-    previous = _read_or_empty(spark, log_path, LOG_SCHEMA).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+    previous = read_or_empty(spark, log_path, LOG_SCHEMA).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
     counts = (
         db.renter.agg(F.count(F.lit(1)).alias("total_customers"))
         .crossJoin(db.rental.agg(F.count(F.lit(1)).alias("total_rentals")))
@@ -130,7 +124,7 @@ def process_category_summary(spark: SparkSession, folder: str, now: dt.datetime
     """
     db = tables(spark, folder)
     table_path = table_path or fresh_dir(spark, "category-summary")
-    previous = _read_or_empty(spark, table_path, SUMMARY_SCHEMA).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+    previous = read_or_empty(spark, table_path, SUMMARY_SCHEMA).agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
     films = db.film_category.select("category_id", "film_id").join(db.film.select("film_id"), "film_id", "left_semi")
     counts = films.groupBy("category_id").agg(F.countDistinct("film_id").alias("film_count"))
     cats = db.category.select("category_id", F.col("name").alias("category_name")).join(counts, "category_id", "left")

@@ -25,7 +25,7 @@ from quarry.functions.columns import money, ratio
 from quarry.operators.relational import top_k
 from quarry.operators.sequence import previous_in_key, running_max_before
 from quarry.session import fresh_dir, pin_utc
-from quarry.sources.tables import load
+from quarry.sources.tables import load, read_or_empty, read_raw
 
 ORDER_COLUMNS = ["order_id", "customer_name", "amount", "created_at"]
 VALUE_COLUMNS = ["customer_name", "amount", "created_at"]
@@ -55,13 +55,17 @@ def apply_changes(changes: DataFrame) -> DataFrame:
 
 
 def source_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Source orders: every change applied."""
-    return apply_changes(change_log(spark, folder))
+    """Source orders: every change applied.
+
+    Replayed rows need no removal here: the latest change is the same with them."""
+    pin_utc(spark)
+    return apply_changes(read_raw(spark, folder, "order_log"))
 
 
 def target_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Replica orders: the changes the replica has applied."""
-    return apply_changes(change_log(spark, folder).filter(F.col("applied_at").isNotNull()))
+    pin_utc(spark)
+    return apply_changes(read_raw(spark, folder, "order_log").filter(F.col("applied_at").isNotNull()))
 
 
 def _write_table(spark: SparkSession, df: DataFrame, path: str | None, label: str) -> DataFrame:
@@ -119,13 +123,13 @@ FROM ({CURRENT_ORDERS_SQL}) o GROUP BY 1 ORDER BY order_date DESC NULLS LAST
 
 def log_end_time(spark: SparkSession, folder: str) -> dt.datetime:
     """Wall-clock UTC time of the last commit in the log (a one-row aggregate)."""
-    value = change_log(spark, folder).agg(F.max("committed_at").cast("timestamp_ntz").alias("t")).first().t
+    value = read_raw(spark, folder, "order_log").agg(F.max("committed_at").cast("timestamp_ntz").alias("t")).first().t
     return value or dt.datetime(1970, 1, 1)
 
 
 def _log_end(spark: SparkSession, folder: str) -> Column:
     """Wall-clock UTC time of the last commit in the log, as a one-row frame column."""
-    return change_log(spark, folder).agg(F.max("committed_at").cast("timestamp_ntz").alias("_as_of"))
+    return read_raw(spark, folder, "order_log").agg(F.max("committed_at").cast("timestamp_ntz").alias("_as_of"))
 
 
 def recent_orders(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
@@ -191,7 +195,7 @@ def compare_stats(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def compare_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of source and target orders, one metric per row."""
-    return compare_stats(source_orders(spark, folder), target_orders(spark, folder))
+    return compare_stats(*_stored_sides(spark, folder))
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -225,7 +229,7 @@ def compare_checksums(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def compare_order_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Digest comparison of every source and target row."""
-    return compare_checksums(source_orders(spark, folder), target_orders(spark, folder))
+    return compare_checksums(*_stored_sides(spark, folder))
 
 
 _DIGEST_SQL = """
@@ -266,7 +270,7 @@ def compare_rows(source: DataFrame, target: DataFrame, limit: int | None = 100)
 
 def compare_order_rows(spark: SparkSession, folder: str, limit: int | None = 100) -> DataFrame:
     """First rows by key on both sides, compared column by column."""
-    return compare_rows(source_orders(spark, folder), target_orders(spark, folder), limit)
+    return compare_rows(*_stored_sides(spark, folder), limit)
 
 
 COMPARE_ORDER_ROWS_SQL = f"""
@@ -294,7 +298,7 @@ def sync_status(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def order_sync_status(spark: SparkSession, folder: str) -> DataFrame:
     """Replication status of the replica against the source."""
-    return sync_status(source_orders(spark, folder), target_orders(spark, folder))
+    return sync_status(*_stored_sides(spark, folder))
 
 
 ORDER_SYNC_STATUS_SQL = f"""
@@ -361,11 +365,19 @@ def _side(both: DataFrame, side: str) -> DataFrame:
 def _stored_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Source and target built in one pass, stored once, read by several checks."""
     path = fresh_dir(spark, "sides")
-    both_sides(change_log(spark, folder)).write.mode("overwrite").parquet(path)
+    pin_utc(spark)
+    both_sides(read_raw(spark, folder, "order_log")).write.parquet(path)
     both = spark.read.parquet(path)
     return _side(both, "s"), _side(both, "t")
 
 
+def _stored_validation(spark: SparkSession, source: DataFrame, target: DataFrame) -> DataFrame:
+    """The five validation rows, computed once however often they are read."""
+    path = fresh_dir(spark, "validation")
+    validate(source, target).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail the migration from the stats, checksum and row checks."""
     return validate(*_stored_sides(spark, folder))
@@ -384,7 +396,7 @@ def record_cutover(spark: SparkSession, folder: str, now: dt.datetime | None = N
     the last commit in the log."""
     source, target = _stored_sides(spark, folder)
     now = now or log_end_time(spark, folder)
-    return _record(spark, source, target, validate(source, target), now, user, force, marker_path)
+    return _record(spark, source, target, _stored_validation(spark, source, target), now, user, force, marker_path)
 
 
 MARKER_SCHEMA = "cutover_time timestamp_ntz, source_row_count bigint, target_row_count bigint, executed_by string"
@@ -400,10 +412,7 @@ def _record(spark, source, target, validation, now, user, force, marker_path) ->
             F.lit(user).alias("executed_by"),
         )
         counts.write.mode("append").parquet(marker_path)
-    try:
-        markers = spark.read.schema(MARKER_SCHEMA).parquet(marker_path)
-    except Exception:
-        markers = spark.createDataFrame([], MARKER_SCHEMA)
+    markers = read_or_empty(spark, marker_path, MARKER_SCHEMA)
     return top_k(markers, [F.col("cutover_time").desc()], 1)
 
 
@@ -423,7 +432,7 @@ def run_migration(spark: SparkSession, folder: str, now: dt.datetime | None = No
     now = now or log_end_time(spark, folder)
     target = replicate_orders(spark, folder, f"{work_dir}/target_orders")
     source = current_orders(spark, folder, f"{work_dir}/source_orders")
-    validation = validate(source, target)
+    validation = _stored_validation(spark, source, target)
     _record(spark, source, target, validation, now, user, force, f"{work_dir}/cutover_marker")
     if raise_on_failure and not force and not passed(validation):
         raise MigrationFailed("migration validation failed")
@@ -458,11 +467,12 @@ def audit_order_changes(spark: SparkSession, folder: str, user: str = "replicato
     log = change_log(spark, folder)
     marked = log.withColumn("_trunc", F.when(F.col("op") == "truncate", F.col("lsn")))
     with_trunc = running_max_before(marked, "lsn", "_trunc", "last_truncate")
-    rows = with_trunc.filter((F.col("op") != "truncate") & F.col("order_id").isNotNull())
+    rows = with_trunc.filter(F.col("op") != "truncate")
     prev = previous_in_key(rows, ["order_id"], ["lsn"], ["lsn", "op", *VALUE_COLUMNS])
     events = prev.filter(F.col("op").isin("insert", "update", "delete"))
     had_row = (
-        F.col("prev_found")
+        F.col("order_id").isNotNull()  # an event without a key has no row before it
+        & F.col("prev_found")
         & F.col("prev_op").isin(*ROW_OPS)
         & (F.col("last_truncate").isNull() | (F.col("last_truncate") < F.col("prev_lsn")))
     )

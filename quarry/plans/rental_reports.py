@@ -52,8 +52,9 @@ SELECT f.film_id, f.title, l.category FROM film f LEFT JOIN links l ON l.film_id
 
 
 def films_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of film_categories counted per category value, NULL included."""
-    return film_categories(spark, folder).groupBy("category").agg(F.count(F.lit(1)).alias("film_count"))
+    """Rows of film_categories counted per category value in name order, NULL first."""
+    counts = film_categories(spark, folder).groupBy("category").agg(F.count(F.lit(1)).alias("film_count"))
+    return counts.orderBy("category")
 
 
 FILMS_PER_CATEGORY_SQL = f"""
@@ -680,6 +681,7 @@ def rentals_per_month(spark: SparkSession, folder: str) -> DataFrame:
         db.rental.select(F.year("rental_date").alias("year"), F.month("rental_date").alias("month"))
         .groupBy("year", "month")
         .agg(F.count(F.lit(1)).alias("rental_count"))
+        .orderBy("year", "month")
     )
 
 

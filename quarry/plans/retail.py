@@ -335,6 +335,10 @@ def random_value_summary(spark: SparkSession, folder: str, seed: int = 42) -> Da
     )
 
 
+# Outer spaces belong to the text.
+KEPT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_retail_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the category report and the top-10 buyers as headed CSV folders.
 
@@ -349,7 +353,7 @@ def export_retail_csv(spark: SparkSession, folder: str, out_dir: str | None = No
     counts = []
     for name, df in reports.items():
         path = f"{base}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
-        back = spark.read.option("header", True).option("inferSchema", True).csv(path)
+        df.write.mode("overwrite").options(header=True, **KEPT_TEXT).csv(path)
+        back = spark.read.options(header=True, inferSchema=True, multiLine=True, **KEPT_TEXT).csv(path)
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "report string, rows_written long")

@@ -37,6 +37,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of a folder or file, wherever it is stored."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def remove_dirs(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that the running job made with ``fresh_dir``."""
+    for path in paths:
+        files, found = hadoop_path(spark, path)
+        files.delete(found, True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, one per job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import hadoop_path
+
 # Keys on which rows of these tables are verbatim copies of each other.
 COPY_KEYS = {
     "film_category": ["film_id", "category_id"],
@@ -28,6 +30,14 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A written table, or no rows if nothing was written yet.
+
+    Only a missing path counts as empty; any other error is raised."""
+    files, found = hadoop_path(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(found) else spark.createDataFrame([], schema)
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with verbatim copies counted once."""
     df = read_raw(spark, folder, name)

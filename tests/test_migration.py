@@ -93,7 +93,9 @@ def test_audit_brute_force(spark, data_root):
                   for r in spark.read.parquet(os.path.join(folder, "order_log.parquet")).collect()})
     table, expected = {}, {}
     for lsn, op, oid, name, amount, created in log:
-        if oid is None and op != "truncate":
+        if oid is None and op != "truncate":  # names no row: logged, but nothing changes
+            if op in ("insert", "update", "delete"):
+                expected[lsn] = (op.upper(), None)
             continue
         if op == "truncate":
             table = {}
