@@ -744,3 +744,53 @@ def rental_partition_profile(spark: SparkSession, folder: str, partitions: int =
     """Rows per partition when the rental table is spread over ``partitions``,
     to check balance before a large join."""
     return partition_profile(tables(spark, folder).rental, partitions)
+
+# ---------------------------------------------------------------- special features
+
+
+def feature_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Films and revenue per special feature; a film counts in each of its features."""
+    db = tables(spark, folder)
+    listed = F.array_distinct(F.array_compact("special_features"))
+    features = db.film.select("film_id", F.explode(listed).alias("feature"))
+    counted = features.join(revenue_per_film(db), "film_id", "left").groupBy("feature").agg(
+        F.count(F.lit(1)).alias("film_count"),
+        F.coalesce(F.sum("payments"), F.lit(0)).cast("long").alias("payment_count"),
+        money(F.coalesce(F.sum("total"), F.lit(0))).alias("revenue"))
+    return counted.withColumn("revenue_per_film", ratio(F.col("revenue"), F.col("film_count")))
+
+
+FEATURE_REVENUE_SQL = """
+WITH pay AS (SELECT DISTINCT * FROM payment),
+per_film AS (SELECT i.film_id, count(*) AS n, sum(p.amount) AS total FROM pay p
+             JOIN rental r ON r.rental_id = p.rental_id JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY i.film_id),
+features AS (SELECT DISTINCT film_id, feature FROM (SELECT film_id, unnest(special_features) AS feature FROM film) t
+             WHERE feature IS NOT NULL)
+SELECT feature, count(*) AS film_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS payment_count,
+       CAST(coalesce(sum(total), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(total), 0) AS DOUBLE) / count(*) AS revenue_per_film
+FROM features f LEFT JOIN per_film p ON p.film_id = f.film_id GROUP BY feature
+"""
+
+# ---------------------------------------------------------------- questions in SQL
+
+REPORT_VIEWS = {"customer_list": customer_list, "customer_spending": customer_spending}
+
+OUTSPENDING_RENTERS = """
+WITH payers AS (
+  SELECT l.id AS customer_id, l.name, l.city, l.country, s.total_spent,
+         sum(s.total_spent) OVER city AS city_total, count(*) OVER city AS city_payers
+  FROM customer_list l JOIN customer_spending s ON s.customer_id = l.id
+  WHERE s.total_spent IS NOT NULL
+  WINDOW city AS (PARTITION BY l.city, l.country))
+SELECT customer_id, name, city, country, total_spent, CAST(city_total AS DOUBLE) / city_payers AS city_average
+FROM payers WHERE total_spent * city_payers > city_total
+"""
+
+
+def query_report_views(spark: SparkSession, folder: str, question: str = OUTSPENDING_RENTERS) -> DataFrame:
+    """Answer a SELECT over the reports in REPORT_VIEWS, which it reads as views;
+    by default, which renters spent more than their city's average payer."""
+    for name, report in REPORT_VIEWS.items():
+        report(spark, folder).createOrReplaceTempView(name)
+    return spark.sql(question)

@@ -19,6 +19,7 @@ CASES = [
     (R.films_per_category, R.FILMS_PER_CATEGORY_SQL),
     (R.category_film_stats, R.CATEGORY_FILM_STATS_SQL),
     (R.length_distribution, R.LENGTH_DISTRIBUTION_SQL),
+    (R.feature_revenue, R.FEATURE_REVENUE_SQL),
     (R.actor_info, R.ACTOR_INFO_SQL),
     (R.film_list, R.FILM_LIST_SQL),
     (R.film_list_capitalized, R.FILM_LIST_CAPITALIZED_SQL),
