@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from quarry.llm.columns import strings
+from quarry.llm.columns import bound_batches, strings
 
 # The split pattern of the rank files: contractions, then letters, digits or
 # other signs with at most one blank before them, then white space.
@@ -33,6 +33,7 @@ TO_LETTERS = {byte: FIRST_LETTER + byte for byte in range(256)}
 TO_BYTES = {FIRST_LETTER + byte: byte for byte in range(256)}
 ID = np.dtype("<u4")
 LONGEST_CACHED = 64
+CACHE_ENTRIES = 40_000  # pre-tokens that a worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -118,7 +119,7 @@ def encode(
     text: str = "text",
     output: str = "token_ids",
     pattern: str = SPLIT_PATTERN,
-    cache_entries: int = 600_000,
+    cache_entries: int = CACHE_ENTRIES,
 ) -> DataFrame:
     """Add ``output``: the ids of each whole text, packed as little-endian
     unsigned 32-bit integers.
@@ -127,6 +128,7 @@ def encode(
     ids.  An existing column named ``output`` is replaced; all other columns
     and repeated rows stay.
     """
+    bound_batches(docs)
     model = docs.sparkSession.sparkContext.broadcast(build_model(read_ranks(ranks_path)))
 
     @F.arrow_udf("binary")
@@ -142,11 +144,12 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", output: str
 
     Null ids give empty bytes.  An existing column named ``output`` is
     replaced."""
+    bound_batches(docs)
     model = docs.sparkSession.sparkContext.broadcast(build_model(read_ranks(ranks_path)))
 
     @F.arrow_udf("binary")
     def raw(packed: pa.Array) -> pa.Array:
-        codec = _worker_codec(model.value, SPLIT_PATTERN, 600_000)
+        codec = _worker_codec(model.value, SPLIT_PATTERN, CACHE_ENTRIES)
         return pa.array((codec.decode(x or b"") for x in packed.to_pylist()), pa.binary())
 
     return docs.withColumn(output, raw(ids))

@@ -3,6 +3,15 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = 8_000_000
+
+
+def bound_batches(frame: DataFrame) -> None:
+    """Let texts reach Python workers a few megabytes at a time, however long
+    they are (a setting of the session, which holds when the result is read)."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import strings
+from quarry.llm.columns import bound_batches, strings
 
 # Marked places within 12 words; any two changed words leave one mask unharmed
 # at some position of a passage of 20 words.
 MASKS = ("111010010111", "110110101011", "101101110101", "111001101101")
 WORD = re.compile(r"\w+")
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 
 
 def words(text: str) -> list[str]:
@@ -127,6 +127,7 @@ def find_overlaps(
     differing word costs ``penalty`` equal ones.  Null and empty texts hold
     nothing; repeated rows are each reported.  The benchmark is sent to the
     tasks in blocks of about ``block_bytes``; every block meets all documents."""
+    bound_batches(docs)
     benchmark = benchmark.select("item_id", "text").dropna()
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, ceil(total / block_bytes))

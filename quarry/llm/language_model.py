@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import utf8
+from quarry.llm.columns import bound_batches, utf8
 from quarry.llm.storage import CLEANUP
 from quarry.session import fresh_dir
 
@@ -115,42 +115,44 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes
         yield shard, [zstandard.decompress(blob) for _, blob in group]
 
 
-def _merge_pairs(bits: int):
-    """For each shard its pairs file, and what each pair tells of its words."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, blobs in _shards(batches):
-            parts = [unpack(blob, np.uint64, np.uint32, np.uint64, np.uint32) for blob in blobs]
-            first = np.concatenate([np.repeat(own, followers) for own, followers, _, _ in parts])
-            second, counts = (np.concatenate([part[i] for part in parts]) for i in (2, 3))
-            pairs, one, counts = _sum_by(pair_hashes(first, second), counts.astype(np.int64))
-            first, second = first[one], second[one]
-            follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
-            follows[:, 2] = counts
-            follows[np.arange(len(pairs)), 2 + np.minimum(counts, 5)] = 1
-            words, _, told = _sum_by(first, follows)
-            seconds, _, seen = _sum_by(second, np.column_stack([counts, np.ones_like(counts)]))
-            told = np.concatenate([told, np.pad(seen, ((0, 0), (0, WORD_COUNTS - 2)))])
-            words, _, told = _sum_by(np.concatenate([words, seconds]), told)
-            kinds, values = ["pairs"], [pack(pairs, counts.astype(np.uint32))]
-            for shard, part in _by_shard(words, bits):
-                kinds.append("told")
-                values.append(zstandard.compress(pack(np.array([shard]), words[part], told[part].astype(np.uint32)), 1))
-            yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": pa.array(kinds, pa.string())})
-
-    return merge
-
-
-def _open_told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        blobs = [content.as_py()[:-1] for content in batch["content"]]
-        shards = [int(unpack(zstandard.decompress(blob), np.int64, np.uint64, np.uint32)[0][0]) for blob in blobs]
-        yield pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shard its pairs file, and what its pairs tell of all words."""
+    for _, blobs in _shards(batches):
+        parts = [unpack(blob, np.uint64, np.uint32, np.uint64, np.uint32) for blob in blobs]
+        first = np.concatenate([np.repeat(own, followers) for own, followers, _, _ in parts])
+        second, counts = (np.concatenate([part[i] for part in parts]) for i in (2, 3))
+        pairs, one, counts = _sum_by(pair_hashes(first, second), counts.astype(np.int64))
+        first, second = first[one], second[one]
+        follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
+        follows[:, 2] = counts
+        follows[np.arange(len(pairs)), 2 + np.minimum(counts, 5)] = 1
+        words, _, told = _sum_by(first, follows)
+        seconds, _, seen = _sum_by(second, np.column_stack([counts, np.ones_like(counts)]))
+        told = np.concatenate([told, np.pad(seen, ((0, 0), (0, WORD_COUNTS - 2)))])
+        words, _, told = _sum_by(np.concatenate([words, seconds]), told)
+        values = [pack(pairs, counts.astype(np.uint32)), zstandard.compress(pack(words, told.astype(np.uint32)), 1)]
+        yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": ["pairs", "told"]})
+
+
+def _deal_told(bits: int):
+    """What one shard told of all words, dealt out to the shards of these words."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                words, told = unpack(zstandard.decompress(content.as_py()[:-1]), np.uint64, np.uint32)
+                told, shards, blobs = told.reshape(-1, WORD_COUNTS), [], []
+                for shard, part in _by_shard(words, bits):
+                    shards.append(shard)
+                    blobs.append(zstandard.compress(pack(words[part], told[part]), 1))
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+
+    return deal
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, blobs in _shards(batches):
-        parts = [unpack(blob, np.int64, np.uint64, np.uint32)[1:] for blob in blobs]
+        parts = [unpack(blob, np.uint64, np.uint32) for blob in blobs]
         told = np.concatenate([told.reshape(-1, WORD_COUNTS) for _, told in parts]).astype(np.int64)
         words, _, told = _sum_by(np.concatenate([words for words, _ in parts]), told)
         file = pack(words, told.ravel())
@@ -260,6 +262,7 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000) ->
 
     Tasks map the files straight from that folder if it is mounted; from
     other storage, each machine first gets a copy."""
+    bound_batches(docs)
     spark = docs.sparkSession
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
     if not rows:
@@ -271,11 +274,11 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000) ->
     try:
         counted = docs.select(text).mapInArrow(_count_pairs(bits), "shard int, packed binary")
         merged = counted.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(
-            _merge_pairs(bits), "value binary, kind string")
+            _merge_pairs, "value binary, kind string")
         writer = merged.select(F.col("value").cast("string"), "kind").write.option("maxRecordsPerFile", 1)
         writer.partitionBy("kind").text(folder)
         told = spark.read.format("binaryFile").load(f"{folder}/kind=told").select("content")
-        words = told.mapInArrow(_open_told, "shard int, packed binary").repartition(1 << bits, "shard")
+        words = told.mapInArrow(_deal_told(bits), "shard int, packed binary").repartition(1 << bits, "shard")
         words = words.sortWithinPartitions("shard").mapInArrow(_merge_words, "value binary")
         words.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{folder}/words")
     finally:
@@ -299,6 +302,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     Every text has an end, so a null or empty one has one token.  Existing
     columns of these names are replaced."""
+    bound_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     folder = model.folder
     names = ["n_tokens", "n_known", "base_score", "score"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import utf8
+from quarry.llm.columns import bound_batches, utf8
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = [
@@ -70,6 +70,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 
 def with_counts(docs: DataFrame, text: str = "text", output: str = "counts") -> DataFrame:
     """Add ``output``, a struct of the COUNTS of each whole text (null: empty)."""
+    bound_batches(docs)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def counts(texts: pa.Array) -> pa.Array:

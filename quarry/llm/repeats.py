@@ -25,13 +25,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import utf8
+from quarry.llm.columns import bound_batches, utf8
 from quarry.llm.storage import stored
 
 PIECE = 50
 BLOCK = 1 << 18  # strings of a text looked at together
-INDEX_BYTES = 1 << 21  # text of one index; its places fit in 21 bits
-PLACE_BITS = 21
+INDEX_BYTES = 1 << 18  # text of one index, unless a single anchor has more
+PLACE_BITS = 21  # a place in an index or a block
 FACTOR = 0x100000001B3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,7 +149,7 @@ def _search(length: int, names: list[str]):
             for row in batch.to_pylist():
                 if rows and row["anchor"] != rows[-1]["anchor"]:
                     group = len(rows)
-                if rows and size + len(row["bytes"]) > INDEX_BYTES:
+                if group and size + len(row["bytes"]) > INDEX_BYTES:
                     yield index(rows[:group], schema)
                     rows, group = rows[group:], 0
                     size = sum(len(r["bytes"]) for r in rows)
@@ -161,10 +161,10 @@ def _search(length: int, names: list[str]):
     return search
 
 
-def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segments: int = 3000) -> DataFrame:
+def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segments: int = 1000) -> DataFrame:
     """Rows (key, start, n): n strings in a row, from byte ``start``, that each
     also start elsewhere in the corpus."""
-    spark = docs.sparkSession
+    bound_batches(docs)
 
     @F.arrow_udf("array<struct<start long, n long, anchor long, digest long>>")
     def segments(texts: pa.Array) -> pa.Array:
@@ -185,7 +185,9 @@ def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segment
     found = docs.select(key, F.explode(segments(text)).alias("s")).select(key, "s.*")
     anchors = found.groupBy("anchor").agg(
         F.count("*").alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high")).filter("times > 1")
-    shared = stored(found.join(anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "anchor"), "shared-segments")
+    # stored before the join, so that Spark can split a frequent anchor's rows among tasks
+    anchors = stored(anchors.select("anchor", (F.col("low") == F.col("high")).alias("alike")), "shared-anchors")
+    shared = stored(found.join(anchors, "anchor"), "shared-segments")
     differing = shared.filter("not alike")
     kinds = stored(differing.groupBy("anchor", "digest").agg(
         F.count("*").alias("times"), F.min(F.struct(key, "start", "n")).alias("one")), "segment-kinds")

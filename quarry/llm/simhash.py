@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import utf8
+from quarry.llm.columns import bound_batches, utf8
 from quarry.llm.components import connected_components, lowest_labels
 from quarry.session import shared_dir
 
@@ -28,7 +28,7 @@ SEED = 42
 PARTS = ((0, 22), (22, 21), (43, 21))  # first bit and number of bits
 CODED = 15
 HASHES_AT_ONCE = 100_000
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
 
 
 def fingerprint(text: bytes, size: int) -> int:
@@ -50,6 +50,7 @@ def fingerprint(text: bytes, size: int) -> int:
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 4, output: str = "fingerprint") -> DataFrame:
     """Add ``output``, the 64-bit fingerprint of each whole text (null: empty)."""
+    bound_batches(docs)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

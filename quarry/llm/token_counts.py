@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from quarry.llm.columns import strings
+from quarry.llm.columns import bound_batches, strings
 
 MARK = "▁"  # how the model writes a blank
 PRE_TOKEN = re.compile(" +[^ ]*")
@@ -92,7 +92,7 @@ def _worker_lengths(model: bytes, limit: int, frequent) -> Lengths:
 
 
 def count_tokens(
-    docs: DataFrame, model_path: str, text: str = "text", output: str = "n_tokens", cache_entries: int = 700_000
+    docs: DataFrame, model_path: str, text: str = "text", output: str = "n_tokens", cache_entries: int = 200_000
 ) -> DataFrame:
     """Add ``output``: how many tokens the model makes of each whole text,
     without begin, end or other added tokens.
@@ -101,6 +101,7 @@ def count_tokens(
     ``output`` is replaced; all other columns and repeated rows stay.
     ``cache_entries`` bounds each worker's cache, not the texts.
     """
+    bound_batches(docs)
     context = docs.sparkSession.sparkContext
     model = Path(model_path).read_bytes()
     shared_model, frequent = context.broadcast(model), context.broadcast(frequent_lengths(model))

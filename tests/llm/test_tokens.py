@@ -21,7 +21,7 @@ def docs(spark):
 def test_counts_equal_the_library_for_whole_texts(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    for entries in (700_000, 20):
+    for entries in (200_000, 20):
         found = token_counts.count_tokens(docs, path, cache_entries=entries).orderBy("doc_id").collect()
         assert [row["n_tokens"] for row in found] == [len(library.encode(t or "")) for t in TEXTS]
 
