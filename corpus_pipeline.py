@@ -22,17 +22,28 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.judge(docs, trees).filter("kept").select(docs.columns)
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own, also where ids are null or repeated;
+    only rows with the same id and the same text share one."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+
+
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the lowest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, that with the lowest id
+    (a null id comes first)."""
+    keyed = by_row(docs)
+    groups = simhash.near_duplicate_groups(keyed, key="_row")
+    rows = groups.groupBy("_row").agg(F.count("*").alias("times"), F.first(F.col("_row") == F.col("component_id")).alias("first"))
+    special = stored(rows.filter("times > 1 or not first"), "near-duplicates")
+    single = keyed.join(special, "_row", "left_anti")
+    repeated = keyed.join(special.filter("first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.union(repeated).select(docs.columns)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes that another place holds too;
     those of which nothing but white space is left go."""
-    cleaned = repeats.remove_repeats(docs)
+    cleaned = repeats.remove_repeats(by_row(docs), key="_row")
     text = F.when(F.col("n_removed") > 0, repeats.whole_characters(F.col("kept"))).otherwise(F.col("text"))
     cleaned = cleaned.withColumn("text", text).withColumn(
         "n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
@@ -41,8 +52,7 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = decontamination.find_overlaps(docs, read_raw(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.drop_overlapping(docs, read_raw(spark, sf_dir, "benchmark"))
 
 
 def byte_level_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,18 @@ def test_changed_passages_are_found_and_clean_texts_left_alone(spark):
         assert {r["doc_id"]: r["item_id"] for r in rows} == {doc: item for doc, (item, _) in planted.items()}
         for r in rows:
             assert abs(r["first_word"] - planted[r["doc_id"]][1]) <= 3
+        clean = decontamination.drop_overlapping(docs, benchmark, block_bytes=block_bytes)
+        assert clean.columns == docs.columns
+        assert sorted(r["doc_id"] for r in clean.collect()) == sorted({*range(60), 100, 101, 102} - set(planted))
+
+
+def test_items_that_share_an_id_or_have_none(spark):
+    first, second, third = (" ".join(prose(20)) for _ in range(3))
+    docs = spark.createDataFrame([(1, first), (None, second), (None, third), (1, " ".join(prose(90)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, first), (7, second), (7, second), (None, third)], "item_id long, text string")
+    rows = decontamination.find_overlaps(docs, benchmark).select("doc_id", "item_id").collect()
+    assert sorted(map(str, map(tuple, rows))) == ["(1, 7)", "(None, 7)", "(None, None)"]
+    assert decontamination.drop_overlapping(docs, benchmark).count() == 1
 
 
 def test_no_benchmark_and_no_documents(spark):
