@@ -230,7 +230,7 @@ def whole_characters(kept: Column) -> Column:
     def decode(values: pa.Array) -> pa.Array:
         return pa.array(((v or b"").decode("utf-8", "ignore") for v in values.to_pylist()), pa.string())
 
-    return decode(kept)
+    return decode.asNondeterministic()(kept)  # so that a filter on the result doesn't run it twice
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,5 +265,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
         columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
         return pa.StructArray.from_arrays(columns, names=["kept", "n_removed", "n_spans"])
 
-    cleaned = marked.withColumn("_clean", clean(text, "_marks")).drop("_marks")
+    # not run again for a filter on its result
+    cleaned = marked.withColumn("_clean", clean.asNondeterministic()(text, "_marks")).drop("_marks")
     return cleaned.withColumns({name: F.col(f"_clean.{name}") for name in ("kept", "n_removed", "n_spans")}).drop("_clean")
