@@ -136,7 +136,8 @@ def encode(
         codec = _worker_codec(model.value, pattern, cache_entries)
         return pa.array(map(codec.encode, strings(texts)), pa.binary())
 
-    return docs.withColumn(output, ids(text))
+    # not run again for each use of the ids, such as decoding them
+    return docs.withColumn(output, ids.asNondeterministic()(text))
 
 
 def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
