@@ -71,8 +71,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     read = warc.read_pages(spark, archives).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     read = read.withColumn("payload_digest", F.coalesce(F.sha1("payload"), "payload_digest")).drop("payload", "url")
     responses = read.filter("record_type = 'response'")
-    lengths = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
-    revisits = read.filter("record_type = 'revisit'").join(lengths, "refers_to")
+    # a page_id may name several payloads, and a payload may be there more than once
+    lengths = responses.groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("full_bytes"))
+    revisits = read.filter("record_type = 'revisit'").join(lengths, ["refers_to", "payload_digest"])
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(columns).union(revisits.withColumn("payload_bytes", F.col("full_bytes")).select(columns))
 
