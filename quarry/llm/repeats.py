@@ -147,6 +147,8 @@ def _search(length: int, names: list[str]):
         for batch in batches:
             schema = pa.schema([(names[0], batch.schema.field(names[0]).type), ("start", pa.int64()), ("n", pa.int64())])
             for row in batch.to_pylist():
+                if rows and all(row[name] == rows[-1][name] for name in ("anchor", names[0], "start")):
+                    continue  # from a copy of the same document, which is settled as a whole
                 if rows and row["anchor"] != rows[-1]["anchor"]:
                     group = len(rows)
                 if group and size + len(row["bytes"]) > INDEX_BYTES:
@@ -163,7 +165,7 @@ def _search(length: int, names: list[str]):
 
 def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segments: int = 1000) -> DataFrame:
     """Rows (key, start, n): n strings in a row, from byte ``start``, that each
-    also start elsewhere in the corpus."""
+    also start elsewhere in the corpus.  ``key`` must not name different texts."""
     bound_batches(docs)
 
     @F.arrow_udf("array<struct<start long, n long, anchor long, digest long>>")
@@ -209,7 +211,7 @@ def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segment
     pieces = stored(pieces.select(key, "p.wanted.*", "p.bytes"), "segment-texts")
     schema = docs.select(key).schema.add("start", "long").add("n", "long")
     dealt = pieces.filter("not crowded").select(key, "start", "anchor", "bytes").repartition("anchor")
-    indexed = dealt.sortWithinPartitions("anchor").mapInArrow(_search(length, [key]), schema)
+    indexed = dealt.sortWithinPartitions("anchor", key, "start").mapInArrow(_search(length, [key]), schema)
 
     # an anchor with too many kinds of segments for one index: each string by itself
     @F.arrow_udf("array<binary>")
@@ -240,11 +242,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     else in the corpus, the same text included, is removed; a span is a maximal
     removed run.  Matches never cross documents.  Null texts are empty; rows
     that repeat a document are copies of it, so their long texts go too.
-    ``key`` must not name different texts; existing columns of the added
+    ``key`` may be null or name different texts; existing columns of the added
     names are replaced."""
-    found = find_repeats(docs, key, text, length)
-    marks = found.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct("start", "n")).alias("_marks"))
-    marked = docs.join(marks, docs[key].eqNullSafe(marks["_key"]), "left").drop("_key")
+    # only rows with the same key and the same text share spans
+    rows = docs.withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("digest")))
+    found = find_repeats(rows, "_row", text, length)
+    marks = found.groupBy(F.col("_row").alias("_key")).agg(F.collect_set(F.struct("start", "n")).alias("_marks"))
+    marked = rows.join(marks, rows["_row"].eqNullSafe(marks["_key"]), "left").drop("_key", "_row")
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def clean(texts: pa.Array, marks: pa.Array) -> pa.Array:

@@ -54,6 +54,16 @@ def test_exactly_the_repeated_bytes_go(spark, monkeypatch, most_segments):
     assert found == brute(texts, 200)
 
 
+def test_null_and_repeated_ids_keep_their_own_spans(spark):
+    shared = prose(400)
+    texts = [prose(900) + shared, shared + "short", prose(700), "x", None, prose(50) + shared + prose(300)]
+    texts += [texts[0]] * 2
+    for ids in ([None] * len(texts), [7] * len(texts)):
+        docs = spark.createDataFrame(list(zip(ids, texts, range(len(texts)), strict=True)), "doc_id long, text string, place int")
+        rows = repeats.remove_repeats(docs).orderBy("place").collect()
+        assert [(bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows] == brute(texts, 200)
+
+
 def test_matching_statistics_of_small_segments():
     for _ in range(200):
         segments = ["".join(rng.choices("ab\0", k=rng.randrange(4, 30))).encode() for _ in range(rng.randrange(1, 7))]
