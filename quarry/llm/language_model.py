@@ -1,10 +1,12 @@
-"""Scores of texts under an interpolated modified Kneser-Ney bigram model.
-
-Words are 64-bit hashes.  Tasks count the word pairs of their texts and send
-them, sorted and packed, to the shard of the first word (the top bits of its
-hash).  Each shard is stored as two files of sorted hash arrays, one of pairs
-and one of words.  Scoring tasks map these files into memory, so that all
-workers of a machine share one copy and read only the pages they need.
+"""Scores of texts under an interpolated modified Kneser-Ney n-gram model.
+
+Words are 64-bit hashes.  Tasks count the n-grams of their texts and send them,
+packed, to the shard of their context (the top bits of its hash).  There they are
+merged, and tell how many words were seen before each shorter n-gram; these are
+dealt out in turn, down to word pairs.  Each shard is stored as files of sorted
+hash arrays, for n-grams, contexts and words.  Scoring tasks map these files into
+memory, so that all workers of a machine share one copy and read only the
+pages they need.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import bound_batches, utf8
@@ -35,6 +37,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 # What is kept of a word: its count, the words seen before it, its count as a first
 # word, and how many words followed it once, twice, 3 times, 4 times and more.
 WORD_COUNTS = 8
+# Of a longer context: its count, and how many words followed it once, twice and more.
+CONTEXT_COUNTS = 4
 
 
 def token_hashes(text: bytes) -> list[int]:
@@ -48,6 +52,16 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first & PREFIX) | (mixed >> np.uint64(16))
 
 
+def context_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of words; that of a single word is the word."""
+    mixed = words[0]
+    for word in words[1:]:
+        mixed = (mixed * np.uint64(3) ^ word) * MIX
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays of 8- and 4-byte numbers, their sizes first."""
     sizes = np.array([len(arrays), *(a.nbytes for a in arrays)], np.int64)
@@ -77,22 +91,73 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][first], order[first], np.add.reduceat(values[order], first, axis=0)
 
 
-def _count_pairs(bits: int):
-    """Each task's pairs, counted and packed by shard."""
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of all numbers, then the next ones: small numbers compress well so."""
+    return numbers.astype(np.uint32).ravel().view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    return planes.reshape(4, -1).T.ravel().view(np.uint32).astype(np.int64)
+
+
+def _pack_grams(grams: np.ndarray, seen: np.ndarray, times: np.ndarray) -> bytes:
+    """N-grams (a row for each place, a column for each n-gram) as places in their own
+    vocabulary, frequent words first, sorted and with steps for the first words."""
+    words, places, uses = np.unique(grams, return_inverse=True, return_counts=True)
+    common = np.argsort(-uses)
+    rank = np.empty_like(common)
+    rank[common] = np.arange(len(common))
+    places = rank[places.reshape(grams.shape)]
+    order = np.lexsort(places[::-1])
+    places = places[:, order]
+    places[0] = np.diff(places[0], prepend=0)
+    arrays = (_planes(a) for a in (*places, seen[order], (times - seen)[order]))
+    return zstandard.compress(pack(words[common], *arrays), 3)
+
+
+def _unpack_grams(blobs: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    grams, counts = [], []
+    for blob in blobs:
+        words, *planes = unpack(blob, np.uint64, *[np.uint8] * (n + 2))
+        first, *others, seen, more = map(_from_planes, planes)
+        grams.append(words[np.stack([np.cumsum(first), *others])])
+        counts.append(np.stack([seen, seen + more]))
+    return np.concatenate(grams, axis=1), *np.concatenate(counts, axis=1)
+
+
+def _pack_table(keys: np.ndarray, rows: np.ndarray) -> bytes:
+    """Sorted keys, the distinct rows, and each key's place among these in as few bytes as will do."""
+    places = np.zeros(len(rows), np.int64)
+    for column in rows.T:  # ranks of the columns so far, which are fewer than the rows
+        _, one, places = np.unique(places * (column.max() + 1) + column, return_index=True, return_inverse=True)
+    return pack(keys, rows[one].astype(np.uint32).ravel(), places.astype(np.min_scalar_type(len(one) - 1)))
+
+
+def _deal_grams(grams: np.ndarray, seen: np.ndarray, times: np.ndarray, bits: int) -> pa.RecordBatch:
+    """N-grams packed by the shard of their context."""
+    context = context_hashes(grams[:-1])
+    order, shards, blobs = np.argsort(context), [], []
+    for shard, part in _by_shard(context[order], bits):
+        shards.append(shard)
+        blobs.append(_pack_grams(grams[:, order[part]], seen[order[part]], times[order[part]]))
+    return pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+
+
+def _windows(texts: list[list[int]], n: int) -> np.ndarray:
+    """The n-gram that ends at each token, one a column; texts begin with n - 1 marks."""
+    marks = [BEGIN] * (n - 1)
+    tokens = np.fromiter((t for text in texts for t in (*marks, *text)), np.uint64)
+    inside = np.flatnonzero(tokens[n - 1 :] != np.uint64(BEGIN))
+    return np.stack([tokens[inside + i] for i in range(n)])
+
+
+def _count_grams(n: int, bits: int):
+    """Each task's n-grams, counted and packed by shard."""
 
     def packed(texts: list[list[int]]) -> pa.RecordBatch:
-        tokens = np.fromiter((t for text in texts for t in (BEGIN, *text)), np.uint64)
-        words, ids = np.unique(tokens, return_inverse=True)
-        inside = tokens[1:] != np.uint64(BEGIN)
-        pairs, counts = np.unique(ids[:-1][inside] * len(words) + ids[1:][inside], return_counts=True)
-        first, second = words[pairs // len(words)], words[pairs % len(words)]
-        shards, blobs = [], []
-        for shard, part in _by_shard(first, bits):
-            own, followers = np.unique(first[part], return_counts=True)
-            shards.append(shard)
-            arrays = own, followers.astype(np.uint32), second[part], counts[part].astype(np.uint32)
-            blobs.append(zstandard.compress(pack(*arrays), 1))
-        return pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+        grams = _windows(texts, n)
+        _, one, counts = np.unique(context_hashes(grams), return_index=True, return_counts=True)
+        return _deal_grams(grams[:, one], counts, counts, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = [], 0
@@ -115,20 +180,55 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes
         yield shard, [zstandard.decompress(blob) for _, blob in group]
 
 
+def _merge_grams(n: int):
+    """For each shard the files of its n-grams and their contexts, how many n-grams have
+    counts 1 to 4, and the shorter n-grams with the number of words seen before them."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blobs in _shards(batches):
+            grams, seen, times = _unpack_grams(blobs, n)
+            context = context_hashes(grams[:-1])
+            keys, one, counts = _sum_by(pair_hashes(context, grams[-1]), np.column_stack([seen, times]))
+            context, grams, seen = context[one], grams[:, one], counts[:, 0]
+            follows = np.zeros((len(keys), CONTEXT_COUNTS), np.int64)
+            follows[:, 0] = seen
+            follows[np.arange(len(keys)), np.minimum(seen, 3)] = 1
+            contexts, _, told = _sum_by(context, follows)
+            _, one, lower = _sum_by(context_hashes(grams[1:]), np.column_stack([np.ones_like(seen), counts[:, 1]]))
+            values = [
+                _pack_table(keys, seen[:, None]), _pack_table(contexts, told),
+                np.bincount(np.minimum(seen, 5), minlength=6)[1:5].astype(np.int64).tobytes(),
+                _pack_grams(grams[1:, one], lower[:, 0], lower[:, 1]),
+            ]
+            kinds = [f"grams{n}", f"contexts{n}", f"sums{n}", f"lower{n}"]
+            yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": kinds})
+
+    return merge
+
+
+def _deal_lower(n: int, bits: int):
+    """The n-grams that one shard of longer ones told of, dealt out to their own shards."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                yield _deal_grams(*_unpack_grams([zstandard.decompress(content.as_py()[:-1])], n), bits)
+
+    return deal
+
+
 def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each shard its pairs file, and what its pairs tell of all words."""
     for _, blobs in _shards(batches):
-        parts = [unpack(blob, np.uint64, np.uint32, np.uint64, np.uint32) for blob in blobs]
-        first = np.concatenate([np.repeat(own, followers) for own, followers, _, _ in parts])
-        second, counts = (np.concatenate([part[i] for part in parts]) for i in (2, 3))
-        pairs, one, counts = _sum_by(pair_hashes(first, second), counts.astype(np.int64))
-        first, second = first[one], second[one]
+        (first, second), seen, times = _unpack_grams(blobs, 2)
+        pairs, one, sums = _sum_by(pair_hashes(first, second), np.column_stack([seen, times]))
+        first, second, counts, times = first[one], second[one], sums[:, 0], sums[:, 1]
         follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
         follows[:, 2] = counts
         follows[np.arange(len(pairs)), 2 + np.minimum(counts, 5)] = 1
         words, _, told = _sum_by(first, follows)
-        seconds, _, seen = _sum_by(second, np.column_stack([counts, np.ones_like(counts)]))
-        told = np.concatenate([told, np.pad(seen, ((0, 0), (0, WORD_COUNTS - 2)))])
+        seconds, _, before = _sum_by(second, np.column_stack([times, np.ones_like(times)]))
+        told = np.concatenate([told, np.pad(before, ((0, 0), (0, WORD_COUNTS - 2)))])
         words, _, told = _sum_by(np.concatenate([words, seconds]), told)
         values = [pack(pairs, counts.astype(np.uint32)), zstandard.compress(pack(words, told.astype(np.uint32)), 1)]
         yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": ["pairs", "told"]})
@@ -195,6 +295,11 @@ class Model:
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_rest: float  # the share of the word probabilities that goes to all words alike
+    longer_discounts: tuple[np.ndarray, ...] = ()  # of n-grams of 3 words, 4 words and so on
+
+    @property
+    def order(self) -> int:
+        return 2 + len(self.longer_discounts)
 
     def local(self, kind: str) -> str:
         if self.folder.startswith("file:"):
@@ -211,12 +316,17 @@ class Files:
         self.model = model
         self.pairs = self._open(model.local("kind=pairs"), np.uint32) if model.folder else {}
         self.words = self._open(model.local("words"), np.int64) if model.folder else {}
+        self.longer = [
+            [self._open(model.local(f"kind={kind}{n}"), np.uint32, np.uint8) for kind in ("grams", "contexts")] for n in range(3, model.order + 1)
+        ]
 
-    def _open(self, folder: str, kind: type) -> dict[int, list[np.ndarray]]:
+    def _open(self, folder: str, *kinds: type) -> dict[int, list[np.ndarray]]:
         names = [name for name in os.listdir(folder) if name.startswith("part-")]
         files = [np.memmap(f"{folder}/{name}", np.uint8, "r") for name in names if os.path.getsize(f"{folder}/{name}")]
-        arrays = [unpack(file, np.uint64, kind) for file in files]
-        return {int(keys[0]) >> (64 - self.model.bits): [keys, values] for keys, values in arrays}
+        arrays = [unpack(file, np.uint64, *kinds) for file in files]
+        for table in arrays:
+            table[2:] = [places.view(f"u{len(places) // len(table[0])}") for places in table[2:]]
+        return {int(a[0][0]) >> (64 - self.model.bits): a for a in arrays}
 
     def look_up(self, files: dict, queries: np.ndarray, width: int) -> np.ndarray:
         """The stored row of each query; zeros for unknown ones."""
@@ -224,19 +334,18 @@ class Files:
         found = np.zeros((len(wanted), width), np.int64)
         for shard, part in _by_shard(wanted, self.model.bits):
             if shard in files:
-                keys, values = files[shard]
+                keys, values, *coded = files[shard]
                 at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
                 known = keys[at] == wanted[part]
-                found[part][known] = values.reshape(-1, width)[at[known]]
+                row = coded[0][at[known]] if coded else at[known]
+                found[part][known] = values.reshape(-1, width)[row]
         return found[places]
 
     def score(self, texts: list[list[int]]) -> np.ndarray:
         """Columns: tokens, known tokens, base score and model score of each text."""
         model, sizes = self.model, np.array([len(text) for text in texts])
-        tokens = np.fromiter((t for text in texts for t in text), np.uint64, sizes.sum())
-        starts = np.cumsum(sizes) - sizes
-        before = np.concatenate([[np.uint64(BEGIN)], tokens[:-1]])
-        before[starts] = BEGIN
+        grams, starts = _windows(texts, model.order), np.cumsum(sizes) - sizes
+        before, tokens = grams[-2:]
         told = self.look_up(self.words, np.concatenate([tokens, before]), WORD_COUNTS)
         own, first = told[: len(tokens)], told[len(tokens) :]
         pairs = self.look_up(self.pairs, pair_hashes(before, tokens), 1)[:, 0]
@@ -246,6 +355,13 @@ class Files:
         d = model.pair_discounts
         rest = np.where(first[:, 2] > 0, (first[:, 3] * d[1] + first[:, 4] * d[2] + first[:, 5:].sum(axis=1) * d[3]) / total, 1)
         both = (pairs - d[np.minimum(pairs, 3)]) / total + rest * chance
+        for n, (files, d) in enumerate(zip(self.longer, model.longer_discounts, strict=True), 3):
+            context = context_hashes(grams[-n:-1])
+            counts = self.look_up(files[0], pair_hashes(context, tokens), 1)[:, 0]
+            first = self.look_up(files[1], context, CONTEXT_COUNTS)
+            total = np.maximum(first[:, 0], 1)
+            rest = np.where(first[:, 0] > 0, first[:, 1:] @ d[1:] / total, 1)
+            both = (counts - d[np.minimum(counts, 3)]) / total + rest * both
         base = (own[:, 0] + 1) / (model.tokens + model.words + 1)
         columns = [own[:, 0] > 0, np.log10(base), np.log10(both)]
         return np.column_stack([sizes, *(np.add.reduceat(c.astype(float), starts) for c in columns)])
@@ -256,12 +372,20 @@ def _files(folder: str, shared) -> Files:
     return Files(shared.value)
 
 
-def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000) -> Model:
+def _drop(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000, order: int = 2) -> Model:
     """Count a model from all ``docs`` (null texts: empty) into files in the
     cluster's shared folder, one shard for about ``shard_bytes`` of text.
+    ``order`` is the number of words of its longest n-grams, 2 at least.
 
     Tasks map the files straight from that folder if it is mounted; from
     other storage, each machine first gets a copy."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     bound_batches(docs)
     spark = docs.sparkSession
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
@@ -272,11 +396,24 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000) ->
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")  # shuffled pairs go as soon as they are merged
     try:
-        counted = docs.select(text).mapInArrow(_count_pairs(bits), "shard int, packed binary")
+        counted, longer = docs.select(text).mapInArrow(_count_grams(order, bits), "shard int, packed binary"), []
+        for n in range(order, 2, -1):
+            merged = counted.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(
+                _merge_grams(n), "value binary, kind string")
+            merged.select(F.col("value").cast("string"), "kind").write.option("maxRecordsPerFile", 1).partitionBy(
+                "kind").mode("append").text(folder)
+            if n < order:
+                _drop(spark, f"{folder}/kind=lower{n + 1}")  # written above, and dealt out by now
+            sums = spark.read.format("binaryFile").load(f"{folder}/kind=sums{n}").select("content").collect()
+            longer.insert(0, discounts(sum(np.frombuffer(row[0], np.int64, 4) for row in sums).tolist()))
+            lower = spark.read.format("binaryFile").load(f"{folder}/kind=lower{n}").select("content")
+            counted = lower.mapInArrow(_deal_lower(n - 1, bits), "shard int, packed binary")
         merged = counted.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(
             _merge_pairs, "value binary, kind string")
         writer = merged.select(F.col("value").cast("string"), "kind").write.option("maxRecordsPerFile", 1)
-        writer.partitionBy("kind").text(folder)
+        writer.partitionBy("kind").mode("append").text(folder)
+        if order > 2:
+            _drop(spark, f"{folder}/kind=lower3")
         told = spark.read.format("binaryFile").load(f"{folder}/kind=told").select("content")
         words = told.mapInArrow(_deal_told(bits), "shard int, packed binary").repartition(1 << bits, "shard")
         words = words.sortWithinPartitions("shard").mapInArrow(_merge_words, "value binary")
@@ -291,9 +428,9 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000) ->
     once, twice = counts[4:6]
     rest = (once * of_words[1] + twice * of_words[2] + (words - once - twice) * of_words[3]) / max(1, pairs)
     if "://" in folder and not folder.startswith("file:"):
-        for kind in ("kind=pairs", "words"):
+        for kind in ("kind=pairs", "words", *(f"kind={kind}{n}" for n in range(3, order + 1) for kind in ("grams", "contexts"))):
             spark.sparkContext.addFile(f"{folder}/{kind}", recursive=True)
-    return Model(folder, bits, tokens, words, pairs, discounts(counts[:4]), of_words, rest)
+    return Model(folder, bits, tokens, words, pairs, discounts(counts[:4]), of_words, rest, tuple(longer))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -122,10 +122,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probabilities of every document under a model of six sevenths of them."""
+    """Log probabilities of every document under a trigram model of six sevenths of them."""
     docs = read_raw(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = language_model.train(docs.filter(~held_out))
+    model = language_model.train(docs.filter(~held_out), order=3)
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

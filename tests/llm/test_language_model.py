@@ -56,6 +56,43 @@ def test_scores_equal_the_formulas(spark, shard_bytes):
         assert found == pytest.approx(brute(train, text), rel=1e-9)
 
 
+def brute_score(train, text, order):
+    """Model score by the recursive formula, over word tuples."""
+    def grams(t, n):
+        words = ["<s>"] * (order - 1) + [w.decode() for w in (t or "").encode().lower().split()] + ["</s>"]
+        return [tuple(words[i - n + 1 : i + 1]) for i in range(order - 1, len(words))]
+
+    levels = {order: Counter(g for t in train for g in grams(t, order))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter(g[1:] for g in levels[n + 1])
+    off = {n: language_model.discounts([sum(v == k for v in c.values()) for k in (1, 2, 3, 4)]) for n, c in levels.items()}
+    after = defaultdict(list)
+    for n, counted in levels.items():
+        for g, c in counted.items():
+            after[n, g[:-1]].append(c)
+
+    def chance(g):
+        if not g:
+            return 1 / (len(levels[1]) + 1)
+        n, counts = len(g), after[len(g), g[:-1]]
+        if not counts:
+            return chance(g[1:])
+        c, rest = levels[n][g], sum(off[n][min(c, 3)] for c in counts)
+        return (c - off[n][min(c, 3)] + rest * chance(g[1:])) / sum(counts)
+
+    return sum(math.log10(chance(g)) for g in grams(text, order))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_longer_contexts_count(spark, order):
+    train = [" ".join(rng.choices(WORDS[:9], range(1, 10), k=rng.randrange(60))).lower() for _ in range(50)] + [None, "", "w1 w1 " * 50]
+    texts = [*train[:5], None, "", "never seen w1 w2", "w3 w4 w5 w6"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), shard_bytes=2000, order=order)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [row["score"] for row in language_model.score(docs, model).orderBy("doc_id").collect()]
+    assert found == pytest.approx([brute_score(train, text, order) for text in texts], rel=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = language_model.train(docs.limit(0))
