@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     byte_bpe,
+    cross_tokenizer,
     decontamination,
     language_model,
+    lexical_search,
+    mixing,
     quality,
     repeats,
     reply_trees,
@@ -23,6 +26,8 @@ from quarry.llm import (
     url_filter,
     warc,
 )
+from quarry.llm.storage import stored
+from quarry.operators.sequence import serial_ids
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_raw
 
@@ -129,3 +134,34 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common its links are."""
+    pair = cross_tokenizer.TokenizerPair(tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    docs = pair.align(read_raw(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("aligned.n_a") > 0, F.sha2("aligned.groups", 256)).otherwise("")
+    aligned = stored(docs.select("doc_id", "aligned.*", digest.alias("groups_sha256")).drop("groups"), "token-groups")
+    return pair.score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, folder: str, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    Sources get the weights in turn, in the order of their names (null last);
+    texts that are mostly letters are drawn first."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    letters = F.length(F.regexp_replace("text", r"[^\p{L}\s]+", "")) / F.length("text")
+    docs = read_raw(spark, folder, "documents")
+    names = docs.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
+    turn = F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % len(weights) + 1).cast("int"))
+    weighted = serial_ids(names, ["unnamed", "source"], start=0).select("source", turn.alias("weight"))
+    sized = docs.select("doc_id", "source", words.alias("size"), letters.alias("quality"))
+    return mixing.mix(sized, weighted).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_raw(spark, folder, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, read_raw(spark, folder, "benchmark"), k=10)
