@@ -414,26 +414,25 @@ GROUP BY film_id, lower(word)
 
 
 def update_where(df: DataFrame, cond: Column, values: Mapping[str, object], now: dt.datetime | None) -> DataFrame:
-    """Matched rows take ``values`` and last_update = now; others keep theirs."""
+    """Matched rows take ``values`` and last_update = now; others keep theirs.
+
+    All columns change at once, so ``cond`` may test a column that gets a new value."""
     matched = F.coalesce(cond, F.lit(False))
-    changes = dict(values)
-    out = df
-    for c, v in changes.items():
-        out = out.withColumn(c, F.when(matched, F.lit(v).cast(df.schema[c].dataType)).otherwise(F.col(c)))
-    return out.withColumn("last_update", F.when(matched, _now(now)).otherwise(F.col("last_update")))
+    changes = {c: F.lit(v).cast(df.schema[c].dataType) for c, v in values.items()} | {"last_update": _now(now)}
+    return df.withColumns({c: F.when(matched, v).otherwise(F.col(c)) for c, v in changes.items()})
 
 
-def update_renter_by_email(spark: SparkSession, folder: str, email: str, now: dt.datetime | None = None,
+def update_renter_by_email(spark: SparkSession, folder: str, current_email: str, now: dt.datetime | None = None,
                            out_path: str | None = None, **new_values) -> DataFrame:
     """Set new first_name, last_name, email or active on renters whose email
-    equals ``email`` exactly, stamping last_update; write the updated table."""
+    equals ``current_email`` exactly, stamping last_update; write the updated table."""
     allowed = {"first_name", "last_name", "email", "active"}
     unknown = set(new_values) - allowed
     if unknown:
         raise ValueError(f"cannot update {sorted(unknown)}")
     db = tables(spark, folder)
     out_path = out_path or fresh_dir(spark, "renter")
-    updated = update_where(db.renter, F.col("email") == F.lit(email), new_values, now)
+    updated = update_where(db.renter, F.col("email") == F.lit(current_email), new_values, now)
     updated.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path).select("customer_id", "first_name", "last_name", "email", "active", "last_update")
 

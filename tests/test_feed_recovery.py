@@ -94,12 +94,15 @@ def test_locks(spark, tmp_path):
     M.take_lock(spark, tables, hour)()
 
 
-def test_a_landing_cut_over_micro_batches(spark, tmp_path):
+@pytest.mark.parametrize("runs", [1, 2])
+def test_a_landing_cut_over_micro_batches_or_runs(spark, tmp_path, runs):
     rows = [("f", "1min", AT, AT, i, bar(t, 1)) for i, t in enumerate("ABCD")]
     source, tables = tmp_path / "source", str(tmp_path / "tables")
     for i, part in enumerate((rows[:2], rows[2:])):
         spark.createDataFrame(part, feeds.FEED_SCHEMA).coalesce(1).write.parquet(str(source / str(i)))
-    feeds.run_feed_stream(spark, f"{source}/*", tables, str(tmp_path / "checkpoint"), ["1min"], max_files_per_trigger=1)
+        if runs == 2 or i == 1:
+            feeds.run_feed_stream(spark, f"{source}/*", tables, str(tmp_path / "checkpoint"), ["1min"],
+                                  max_files_per_trigger=1, feed_ended=i == 1)
     assert {r.ticker for r in M.FeedStore(spark, tables).read("bars_1min", M.BAR_SCHEMA).collect()} == set("ABCD")
 
 

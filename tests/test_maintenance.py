@@ -96,6 +96,18 @@ def test_update_renter_by_email(spark, sf0001, tmp_path):
         M.update_renter_by_email(spark, sf0001, target.email, out_path=str(tmp_path / "z"), store_id=3)
 
 
+def test_the_matched_email_itself_can_change(spark, sf0001, tmp_path):
+    before = spark.read.parquet(os.path.join(sf0001, "renter.parquet")).filter("email IS NOT NULL")
+    email = before.orderBy("customer_id").first().email
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = M.update_renter_by_email(spark, sf0001, email, now=now, out_path=str(tmp_path / "r"),
+                                    email="new@example.org", last_name="NEW").collect()
+    changed = [r for r in rows if r.email == "new@example.org"]
+    assert len(changed) == before.filter(before.email == email).count()
+    assert all(r.last_name == "NEW" and r.last_update == now.replace(tzinfo=None) for r in changed)
+    assert not any(r.email == email for r in rows)
+
+
 def test_apply_film_key_changes(spark, sf0001, tmp_path):
     film = spark.read.parquet(os.path.join(sf0001, "film.parquet"))
     inv = spark.read.parquet(os.path.join(sf0001, "inventory.parquet"))

@@ -34,7 +34,7 @@ def test_feed_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     feeds.run_feed_stream(spark, f"{src}/*", tables, ck, M.BAR_FEEDS, max_files_per_trigger=1)
     feeds.run_feed_stream(spark, f"{src}/*", tables, ck, M.BAR_FEEDS, max_files_per_trigger=1)
     _write_chunks(rest, ["landed_at", "file_name"], src, 2, start=10)
-    feeds.run_feed_stream(spark, f"{src}/*", tables, ck, M.BAR_FEEDS, max_files_per_trigger=1)
+    feeds.run_feed_stream(spark, f"{src}/*", tables, ck, M.BAR_FEEDS, max_files_per_trigger=1, feed_ended=True)
     got = feeds.intraday_tables(spark, tables)
     expected = M.bars_from_feed(spark, sf0001, M.BAR_FEEDS)
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
@@ -44,7 +44,7 @@ def test_fundamentals_stream_replay_adds_nothing(spark, sf0001, tmp_path):
     feed = read_raw(spark, sf0001, "market_feed").filter(F.col("feed") == "fundamental")
     src, tables, ck = str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "ck")
     _write_chunks(feed, ["landed_at", "file_name"], src, 2)
-    feeds.run_feed_stream(spark, f"{src}/*", tables, ck, ["fundamental"], max_files_per_trigger=1)
+    feeds.run_feed_stream(spark, f"{src}/*", tables, ck, ["fundamental"], max_files_per_trigger=1, feed_ended=True)
     store = M.FeedStore(spark, tables)
     once = sorted(store.read("fundamentals", M.FUNDAMENTAL_SCHEMA).collect())
     batch = spark.read.parquet(f"{src}/part-0001")
