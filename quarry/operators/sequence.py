@@ -80,3 +80,19 @@ def serial_ids(df: DataFrame, order: Sequence[str], start: int = 1, id_col: str
         id_col, (F.lit(start) + F.col("_off") + F.row_number().over(w) - 1).cast("long")
     )
     return numbered.drop("_p", "_off")
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], time: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and including this row of its key.
+
+    Rows are unique by key and ``time``, a timestamp.  Each key's days are summed
+    first; a day then starts from the sum of the days before it.  So a busy key
+    is spread over tasks by day, and the only rows gathered by key are its days.
+    """
+    dated = df.withColumn("_day", F.to_date(time))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*keys, "_day").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_day", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(*keys, "_day").orderBy(time)
+    return dated.join(days, [*keys, "_day"]).withColumn(out, F.col("_carried") + F.sum(value).over(within)).drop(
+        "_day", "_carried")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import full_name, money
 from quarry.operators.relational import last_per_key, top_k
 from quarry.plans.rental_paths import spend_per_customer, tables
+from quarry.sources.tables import Tables
 
 
 def _only(df: DataFrame, column: str, value) -> DataFrame:
@@ -219,6 +220,15 @@ def _ts_literal(value: dt.datetime) -> Column:
     return F.lit(value)
 
 
+def charged_rentals(db: Tables, rentals: DataFrame) -> DataFrame:
+    """Rentals of known copies with their film's ``rental_rate`` and the ``late_fee``."""
+    films = db.inventory.select("inventory_id", "film_id").join(
+        db.film.select("film_id", "rental_rate", "rental_duration"), "film_id")
+    days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
+    late = F.when(F.col("return_date").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), days - F.col("rental_duration")))
+    return rentals.join(films, "inventory_id").withColumn("late_fee", late)
+
+
 def get_customer_balance(spark: SparkSession, folder: str, effective_date: dt.datetime = DEFAULT_EFFECTIVE_DATE,
                          customer_id: int | None = None) -> DataFrame:
     """Rental fees plus late fees minus payments, up to and including a time.
@@ -232,16 +242,8 @@ def get_customer_balance(spark: SparkSession, folder: str, effective_date: dt.da
     rentals = _only(db.rental, "customer_id", customer_id).filter(F.col("rental_date") <= cutoff).select(
         "customer_id", "inventory_id", "rental_date", "return_date"
     )
-    films = db.inventory.select("inventory_id", "film_id").join(
-        db.film.select("film_id", "rental_rate", "rental_duration"), "film_id"
-    )
-    days = F.datediff(F.to_date("return_date"), F.to_date("rental_date"))
-    late = F.when(F.col("return_date").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), days - F.col("rental_duration")))
-    fees = (
-        rentals.join(films, "inventory_id")
-        .groupBy("customer_id")
-        .agg(F.sum("rental_rate").alias("fees"), F.sum(late).alias("late"))
-    )
+    fees = charged_rentals(db, rentals).groupBy("customer_id").agg(
+        F.sum("rental_rate").alias("fees"), F.sum("late_fee").alias("late"))
     pay_cond = F.col("payment_date") <= cutoff
     if customer_id is not None:
         pay_cond = pay_cond & (F.col("customer_id") == F.lit(customer_id))
