@@ -17,7 +17,8 @@ an index:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +52,22 @@ class Anchors:
         self.powers = _powers(FACTOR, BLOCK + length)
         self.inverse = _powers(pow(FACTOR, -1, 2**64), BLOCK + length)
 
+    def hashes(self, part: np.ndarray) -> np.ndarray:
+        """The hash of the piece at each place."""
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * self.powers[: len(part)])])
+        pieces = (sums[PIECE:] - sums[:-PIECE]) * self.inverse[: len(part) - PIECE + 1]
+        pieces = (pieces ^ (pieces >> np.uint64(32))) * MIX
+        return pieces ^ pieces >> np.uint64(29)
+
+    def place(self, segment: bytes) -> int:
+        """Where the anchor of a segment is."""
+        return int(np.argmin(self.hashes(np.frombuffer(segment, np.uint8)) >> PLACE_BITS))
+
     def segments(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays (first string's start, number of strings, anchor)."""
         for begin in range(0, len(text) - self.length + 1, BLOCK):
             part = np.frombuffer(text, np.uint8, offset=begin, count=min(BLOCK + self.length - 1, len(text) - begin))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * self.powers[: len(part)])])
-            pieces = (sums[PIECE:] - sums[:-PIECE]) * self.inverse[: len(part) - PIECE + 1]
-            pieces = (pieces ^ (pieces >> np.uint64(32))) * MIX
-            pieces ^= pieces >> np.uint64(29)
+            pieces = self.hashes(part)
             # a piece's place in the low bits settles ties, and tells where the anchor is
             lowest, span = pieces >> PLACE_BITS << PLACE_BITS | np.arange(len(pieces), dtype=np.uint64), 1
             while span < self.width:  # minimum of twice as many pieces each time
@@ -163,6 +172,62 @@ def _search(length: int, names: list[str]):
     return search
 
 
+def _halves(length: int, shared: int) -> Callable:
+    """A function that splits segments whose strings share ``shared`` bytes, from
+    byte ``place``, by half of the bytes that they may still differ in.
+
+    A string has at least that half before or behind what is shared.  Its first such
+    side joins the shared bytes, whose hash is the new anchor, so equal strings stay
+    together and a segment falls into two parts at most."""
+    half = (length - shared + 1) // 2
+
+    @F.arrow_udf("array<struct<start long, anchor long, place long, bytes binary>>")
+    def split(starts: pa.Array, places: pa.Array, segments: pa.Array) -> pa.Array:
+        parts = []
+        for start, place, text in zip(*(values.to_pylist() for values in (starts, places, segments)), strict=True):
+            found, strings = [], len(text) - length + 1
+            cut = min(max(place - half + 1, 0), strings)  # the strings before it have the half in front
+            for first, last, begin in ((0, cut, place - half), (cut, strings, place)):
+                if first < last:
+                    anchor = xxhash.xxh3_64_intdigest(text[begin : begin + shared + half])
+                    found.append({"start": start + first, "anchor": anchor - (anchor >> 63 << 64), "place": begin - first,
+                                  "bytes": text[first : last + length - 1]})
+            parts.append(found)
+        return pa.array(parts, pa.list_(pa.struct(
+            {"start": pa.int64(), "anchor": pa.int64(), "place": pa.int64(), "bytes": pa.binary()})))
+
+    return split
+
+
+def split_crowded(segments: DataFrame, key: str, length: int, most_segments: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Deal out the segments of anchors that have too many kinds for one index.
+
+    They are split until no anchor has more than ``most_segments``, which ends
+    when an anchor is a whole string.  Returns parts to be indexed and, as (key,
+    start, n), parts that are copies of each other."""
+
+    @F.arrow_udf("long")
+    def place(values: pa.Array) -> pa.Array:
+        finder = Anchors(length)
+        return pa.array([finder.place(segment) for segment in values.to_pylist()], pa.int64())
+
+    crowded, shared, dealt, copies = segments.select(key, "start", "bytes", place("bytes").alias("place")), PIECE, [], []
+    while shared < length and not crowded.isEmpty():
+        parts = stored(crowded.select(key, F.explode(_halves(length, shared)("start", "place", "bytes")).alias("s")).select(
+            key, "s.*"), "segment-parts")
+        shared += (length - shared + 1) // 2
+        kinds = stored(parts.groupBy("anchor", "place", "bytes").agg(
+            F.count("*").alias("times"), F.min(F.struct(key, "start")).alias("one")), "part-kinds")
+        twice = kinds.filter("times > 1").select("anchor", "place", "bytes")
+        copies.append(parts.join(twice, ["anchor", "place", "bytes"], "left_semi").select(
+            key, "start", (F.length("bytes") - length + 1).cast("long").alias("n")))
+        counts = kinds.groupBy("anchor").count().filter("count > 1")
+        several = stored(kinds.join(counts, "anchor").select("one.*", "anchor", "place", "bytes", "count"), "differing-parts")
+        dealt.append(several.filter(F.col("count") <= most_segments).select(key, "start", "anchor", "bytes"))
+        crowded = several.filter(F.col("count") > most_segments)
+    return dealt, copies
+
+
 def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segments: int = 1000) -> DataFrame:
     """Rows (key, start, n): n strings in a row, from byte ``start``, that each
     also start elsewhere in the corpus.  ``key`` must not name different texts."""
@@ -210,19 +275,10 @@ def find_repeats(docs: DataFrame, key: str, text: str, length: int, most_segment
         key, F.explode(F.arrays_zip("wanted", cut(text, "wanted").alias("bytes"))).alias("p"))
     pieces = stored(pieces.select(key, "p.wanted.*", "p.bytes"), "segment-texts")
     schema = docs.select(key).schema.add("start", "long").add("n", "long")
-    dealt = pieces.filter("not crowded").select(key, "start", "anchor", "bytes").repartition("anchor")
-    indexed = dealt.sortWithinPartitions("anchor", key, "start").mapInArrow(_search(length, [key]), schema)
-
-    # an anchor with too many kinds of segments for one index: each string by itself
-    @F.arrow_udf("array<binary>")
-    def strings(segments: pa.Array) -> pa.Array:
-        digest = xxhash.xxh3_128_digest
-        return pa.array([[digest(s[i : i + length]) for i in range(len(s) - length + 1)] for s in segments.to_pylist()], pa.list_(pa.binary()))
-
-    single = pieces.filter("crowded").select(key, "start", F.posexplode(strings("bytes")).alias("place", "string"))
-    twice = single.groupBy("string").count().filter("count > 1").select("string")
-    single = single.join(twice, "string").select(key, (F.col("start") + F.col("place")).alias("start"), F.lit(1).cast("long").alias("n"))
-    return whole.union(indexed).union(single)
+    parts, copied = split_crowded(pieces.filter("crowded"), key, length, most_segments)
+    dealt = functools.reduce(DataFrame.union, parts, pieces.filter("not crowded").select(key, "start", "anchor", "bytes"))
+    indexed = dealt.repartition("anchor").sortWithinPartitions("anchor", key, "start").mapInArrow(_search(length, [key]), schema)
+    return functools.reduce(DataFrame.union, copied, whole.union(indexed))
 
 
 def whole_characters(kept: Column) -> Column:
