@@ -310,8 +310,8 @@ FROM a, b
 """
 
 
-def validate(source: DataFrame, target: DataFrame, row_limit: int | None = 100) -> DataFrame:
-    """check, passed, detail rows for stats, checksum, rows, lag and overall."""
+def run_checks(source: DataFrame, target: DataFrame, row_limit: int | None = 100) -> DataFrame:
+    """check, passed, detail rows for stats, checksum and rows."""
     stats = compare_stats(source, target).agg(
         F.bool_and("match").alias("passed"),
         F.concat(F.count_if(~F.col("match")).cast("string"), F.lit(" metric(s) differ")).alias("detail"),
@@ -325,11 +325,16 @@ def validate(source: DataFrame, target: DataFrame, row_limit: int | None = 100)
         F.coalesce(F.bool_and("same"), F.lit(True)).alias("passed"),
         F.concat(F.count_if(~F.col("same")).cast("string"), F.lit(" row(s) differ")).alias("detail"),
     ).select(F.lit("rows").alias("check"), "passed", "detail")
+    return stats.unionByName(sums).unionByName(rows)
+
+
+def validate(source: DataFrame, target: DataFrame, row_limit: int | None = 100) -> DataFrame:
+    """The rows of ``run_checks``, then lag and overall."""
+    parts = run_checks(source, target, row_limit)
     lag = sync_status(source, target).select(
         F.lit("lag").alias("check"), F.lit(None).cast("boolean").alias("passed"),
         F.col("lag_seconds").cast("string").alias("detail"),
     )
-    parts = stats.unionByName(sums).unionByName(rows)
     overall = parts.agg(F.bool_and("passed").alias("passed")).select(
         F.lit("overall").alias("check"), "passed",
         F.when(F.col("passed"), F.lit("migration valid")).otherwise(F.lit("migration invalid")).alias("detail"),
@@ -357,7 +362,8 @@ def both_sides(changes: DataFrame) -> DataFrame:
     )
 
 
-def _side(both: DataFrame, side: str) -> DataFrame:
+def side_rows(both: DataFrame, side: str) -> DataFrame:
+    """The orders of one side (``s`` or ``t``) of ``both_sides``."""
     present = F.col(f"{side}.op").isNotNull() & (F.col(f"{side}.op") != "delete")
     return both.filter(present).select("order_id", *[F.col(f"{side}.{c}").alias(c) for c in VALUE_COLUMNS])
 
@@ -368,7 +374,7 @@ def _stored_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     pin_utc(spark)
     both_sides(read_raw(spark, folder, "order_log")).write.parquet(path)
     both = spark.read.parquet(path)
-    return _side(both, "s"), _side(both, "t")
+    return side_rows(both, "s"), side_rows(both, "t")
 
 
 def _stored_validation(spark: SparkSession, source: DataFrame, target: DataFrame) -> DataFrame:
