@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +64,11 @@ def test_suggestions_are_new_complete_and_good(spark, sf001, tmp_path):
     for r in sorted(rows, key=lambda r: (r.customer_id, r["rank"])):
         mine.setdefault(r.customer_id, []).append(r)
     assert mine.keys() == {r.customer_id for r in read["renter"].select("customer_id").collect()}
-    counts = {c: sum(x == c for x, _ in seen) for c in list(mine)[:50]}
+    counts = Counter(customer for customer, _ in seen)
     for customer, own in mine.items():
         assert [r["rank"] for r in own] == list(range(1, len(own) + 1)) and len({r.film_id for r in own}) == len(own)
         assert all(r.film_id in films and (customer, r.film_id) not in seen for r in own)
         assert all(a.score >= b.score for a, b in zip(own, own[1:]))
-        assert customer not in counts or len(own) == min(10, len(films) - counts[customer])
+        assert len(own) == min(10, len(films) - counts[customer])
     share = {r.suggestions: r.share for r in spark.read.parquet(str(tmp_path / "quality")).collect()}
     assert share["store taste"] >= 0.8 * share["most rented"] > 0, share
