@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.columns import bound_batches, utf8
 from quarry.llm.storage import CLEANUP
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, remove_dirs
 
 BEGIN, END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" ", b"\n"))  # no word holds white space
 TOKENS_AT_ONCE = 2_000_000
@@ -100,64 +100,106 @@ def _from_planes(planes: np.ndarray) -> np.ndarray:
     return planes.reshape(4, -1).T.ravel().view(np.uint32).astype(np.int64)
 
 
-def _pack_grams(grams: np.ndarray, seen: np.ndarray, times: np.ndarray) -> bytes:
-    """N-grams (a row for each place, a column for each n-gram) as places in their own
-    vocabulary, frequent words first, sorted and with steps for the first words."""
-    words, places, uses = np.unique(grams, return_inverse=True, return_counts=True)
-    common = np.argsort(-uses)
-    rank = np.empty_like(common)
+def _pack_grams(words: np.ndarray, grams: np.ndarray, seen: np.ndarray, times: np.ndarray, ends: list[int]) -> bytes:
+    """N-grams (a row for each place, a column for each n-gram, as places in ``words``)
+    in parts that end at ``ends``.  The parts share one vocabulary, frequent words first,
+    as its hashes take most of the room.  Each part is sorted, with steps for the first words."""
+    uses = np.bincount(grams.ravel(), minlength=len(words))
+    common = np.argsort(-uses)[: np.count_nonzero(uses)]
+    rank = np.zeros(len(words), np.int64)
     rank[common] = np.arange(len(common))
-    places = rank[places.reshape(grams.shape)]
-    order = np.lexsort(places[::-1])
-    places = places[:, order]
-    places[0] = np.diff(places[0], prepend=0)
-    arrays = (_planes(a) for a in (*places, seen[order], (times - seen)[order]))
-    return zstandard.compress(pack(words[common], *arrays), 3)
-
-
-def _unpack_grams(blobs: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    grams, counts = [], []
-    for blob in blobs:
-        words, *planes = unpack(blob, np.uint64, *[np.uint8] * (n + 2))
-        first, *others, seen, more = map(_from_planes, planes)
-        grams.append(words[np.stack([np.cumsum(first), *others])])
-        counts.append(np.stack([seen, seen + more]))
-    return np.concatenate(grams, axis=1), *np.concatenate(counts, axis=1)
-
-
-def _pack_table(keys: np.ndarray, rows: np.ndarray) -> bytes:
-    """Sorted keys, the distinct rows, and each key's place among these in as few bytes as will do."""
-    places = np.zeros(len(rows), np.int64)
-    for column in rows.T:  # ranks of the columns so far, which are fewer than the rows
-        _, one, places = np.unique(places * (column.max() + 1) + column, return_index=True, return_inverse=True)
-    return pack(keys, rows[one].astype(np.uint32).ravel(), places.astype(np.min_scalar_type(len(one) - 1)))
+    grams, parts = rank[grams], []
+    for low, high in zip([0, *ends], ends, strict=False):
+        order = low + np.argsort(grams[0, low:high] * len(words) + grams[1, low:high])
+        first, *others = grams[:, order]
+        arrays = (np.diff(first, prepend=0), *others, seen[order], (times - seen)[order])
+        parts.append(np.frombuffer(zstandard.compress(pack(*map(_planes, arrays)), 3), np.uint8))
+    return pack(words[common], *parts)
 
 
-def _deal_grams(grams: np.ndarray, seen: np.ndarray, times: np.ndarray, bits: int) -> pa.RecordBatch:
-    """N-grams packed by the shard of their context."""
-    context = context_hashes(grams[:-1])
-    order, shards, blobs = np.argsort(context), [], []
-    for shard, part in _by_shard(context[order], bits):
-        shards.append(shard)
-        blobs.append(_pack_grams(grams[:, order[part]], seen[order[part]], times[order[part]]))
-    return pa.RecordBatch.from_pydict({"shard": pa.array(shards, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+def _unpack_part(blob: bytes, n: int, part: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    words, *packed = unpack(blob, np.uint64, *[np.uint8] * parts)
+    first, *others, seen, more = map(_from_planes, unpack(zstandard.decompress(packed[part]), *[np.uint8] * (n + 2)))
+    return words, np.stack([np.cumsum(first), *others]), seen, seen + more
 
 
-def _windows(texts: list[list[int]], n: int) -> np.ndarray:
+def _coded(rows: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the place of each row among these in as few bytes as will do."""
+    places = np.zeros(len(rows), np.int64)
+    for column in rows.T:  # ranks of the columns so far, which are fewer than the rows
+        _, one, places = np.unique(places * (column.max() + 1) + column, return_index=True, return_inverse=True)
+    return rows[one].astype(kind).ravel(), places.astype(np.min_scalar_type(len(one) - 1))
+
+
+def _short_keys(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A bucket of ``bits`` bits and 32 bits more, from the 48 lowest of each hash."""
+    return hashes << np.uint64(16) >> np.uint64(32 - bits)
+
+
+def _pack_short(hashes: np.ndarray, rows: np.ndarray) -> bytes:
+    """A table of n-grams with half of the bytes for its keys: where each bucket of hashes
+    starts, and 32 sorted bits of each hash.  About 16 share a bucket, so that an unknown
+    n-gram is taken for a known one in about one of 10 ** 8 look-ups."""
+    bits = min(16, (len(hashes) // 16).bit_length())
+    keys = _short_keys(hashes, bits)
+    order = np.argsort(keys)
+    starts = np.searchsorted(keys[order], np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
+    return pack(hashes[:1], starts.astype(np.uint32), keys[order].astype(np.uint32), *_coded(rows[order], np.uint32))
+
+
+def _find_short(starts: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each hash in such a table, and whether it is there."""
+    wanted = _short_keys(hashes, (len(starts) - 1).bit_length() - 1)
+    bucket, wanted = (wanted >> np.uint64(32)).astype(np.int64), wanted.astype(np.uint32)
+    low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    high = end
+    for _ in range(int((high - low).max()).bit_length()):
+        middle = (low + high) // 2
+        below = (low < high) & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+    at = np.minimum(low, len(keys) - 1)
+    return at, (low < end) & (keys[at] == wanted)
+
+
+def _deal_grams(words: np.ndarray, grams: np.ndarray, seen: np.ndarray, times: np.ndarray, bits: int) -> pa.RecordBatch:
+    """N-grams packed by the shard of their context, those of neighbouring shards in one row."""
+    shard = (context_hashes(words[grams[:-1]]) >> np.uint64(64 - bits)).astype(np.uint16)
+    order = np.argsort(shard, kind="stable")
+    edges = np.searchsorted(shard[order], np.arange((1 << bits) + 1)).tolist()
+    groups, blobs = [], []
+    for group in range(0, 1 << bits, together(bits)):
+        low, *ends = edges[group : group + together(bits) + 1]
+        if low < ends[-1]:
+            part = order[low : ends[-1]]
+            groups.append(group)
+            blobs.append(_pack_grams(words, grams[:, part], seen[part], times[part], [end - low for end in ends]))
+    return pa.RecordBatch.from_pydict({"shard": pa.array(groups, pa.int32()), "packed": pa.array(blobs, pa.binary())})
+
+
+def together(bits: int) -> int:
+    """How many of 2 ** ``bits`` shards travel in one row."""
+    return 1 << min(bits, 2)
+
+
+def _windows(tokens: np.ndarray, begin: int, n: int) -> np.ndarray:
     """The n-gram that ends at each token, one a column; texts begin with n - 1 marks."""
-    marks = [BEGIN] * (n - 1)
-    tokens = np.fromiter((t for text in texts for t in (*marks, *text)), np.uint64)
-    inside = np.flatnonzero(tokens[n - 1 :] != np.uint64(BEGIN))
+    inside = np.flatnonzero(tokens[n - 1 :] != begin)
     return np.stack([tokens[inside + i] for i in range(n)])
 
 
+def _joined(texts: list[list[int]], n: int) -> np.ndarray:
+    marks = [BEGIN] * (n - 1)
+    return np.fromiter((t for text in texts for t in (*marks, *text)), np.uint64)
+
+
 def _count_grams(n: int, bits: int):
     """Each task's n-grams, counted and packed by shard."""
 
     def packed(texts: list[list[int]]) -> pa.RecordBatch:
-        grams = _windows(texts, n)
-        _, one, counts = np.unique(context_hashes(grams), return_index=True, return_counts=True)
-        return _deal_grams(grams[:, one], counts, counts, bits)
+        words, tokens = np.unique(_joined(texts, n), return_inverse=True)
+        grams = _windows(tokens, int(np.searchsorted(words, np.uint64(BEGIN))), n)
+        _, one, counts = np.unique(context_hashes(words[grams]), return_index=True, return_counts=True)
+        return _deal_grams(words, grams[:, one], counts, counts, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size = [], 0
@@ -174,19 +216,32 @@ def _count_grams(n: int, bits: int):
     return count
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+def _rows_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
     rows = ((shard.as_py(), blob.as_py()) for batch in batches for shard, blob in zip(*batch.columns, strict=True))
-    for shard, group in groupby(rows, key=lambda row: row[0]):
-        yield shard, [zstandard.decompress(blob) for _, blob in group]
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        yield [blob for _, blob in group]
+
+
+def _grams_by_shard(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of each shard as columns of words, with their counts."""
+    for blobs in _rows_by_shard(batches):
+        for part in range(parts):
+            grams, seen, times = [], [], []
+            for blob in blobs:
+                words, places, *counts = _unpack_part(blob, n, part, parts)
+                grams.append(words[places])
+                seen.append(counts[0])
+                times.append(counts[1])
+            if any(map(len, seen)):
+                yield np.concatenate(grams, axis=1), np.concatenate(seen), np.concatenate(times)
 
 
-def _merge_grams(n: int):
+def _merge_grams(n: int, bits: int):
     """For each shard the files of its n-grams and their contexts, how many n-grams have
     counts 1 to 4, and the shorter n-grams with the number of words seen before them."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, blobs in _shards(batches):
-            grams, seen, times = _unpack_grams(blobs, n)
+        for grams, seen, times in _grams_by_shard(batches, n, together(bits)):
             context = context_hashes(grams[:-1])
             keys, one, counts = _sum_by(pair_hashes(context, grams[-1]), np.column_stack([seen, times]))
             context, grams, seen = context[one], grams[:, one], counts[:, 0]
@@ -195,10 +250,11 @@ def _merge_grams(n: int):
             follows[np.arange(len(keys)), np.minimum(seen, 3)] = 1
             contexts, _, told = _sum_by(context, follows)
             _, one, lower = _sum_by(context_hashes(grams[1:]), np.column_stack([np.ones_like(seen), counts[:, 1]]))
+            words, shorter = np.unique(grams[1:, one], return_inverse=True)
             values = [
-                _pack_table(keys, seen[:, None]), _pack_table(contexts, told),
+                _pack_short(keys, seen[:, None]), _pack_short(contexts, told),
                 np.bincount(np.minimum(seen, 5), minlength=6)[1:5].astype(np.int64).tobytes(),
-                _pack_grams(grams[1:, one], lower[:, 0], lower[:, 1]),
+                _pack_grams(words, shorter.reshape(n - 1, -1), lower[:, 0], lower[:, 1], [len(one)]),
             ]
             kinds = [f"grams{n}", f"contexts{n}", f"sums{n}", f"lower{n}"]
             yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": kinds})
@@ -212,26 +268,29 @@ def _deal_lower(n: int, bits: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                yield _deal_grams(*_unpack_grams([zstandard.decompress(content.as_py()[:-1])], n), bits)
+                yield _deal_grams(*_unpack_part(content.as_py(), n, 0, 1), bits)
 
     return deal
 
 
-def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_pairs(bits: int):
     """For each shard its pairs file, and what its pairs tell of all words."""
-    for _, blobs in _shards(batches):
-        (first, second), seen, times = _unpack_grams(blobs, 2)
-        pairs, one, sums = _sum_by(pair_hashes(first, second), np.column_stack([seen, times]))
-        first, second, counts, times = first[one], second[one], sums[:, 0], sums[:, 1]
-        follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
-        follows[:, 2] = counts
-        follows[np.arange(len(pairs)), 2 + np.minimum(counts, 5)] = 1
-        words, _, told = _sum_by(first, follows)
-        seconds, _, before = _sum_by(second, np.column_stack([times, np.ones_like(times)]))
-        told = np.concatenate([told, np.pad(before, ((0, 0), (0, WORD_COUNTS - 2)))])
-        words, _, told = _sum_by(np.concatenate([words, seconds]), told)
-        values = [pack(pairs, counts.astype(np.uint32)), zstandard.compress(pack(words, told.astype(np.uint32)), 1)]
-        yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": ["pairs", "told"]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (first, second), seen, times in _grams_by_shard(batches, 2, together(bits)):
+            pairs, one, sums = _sum_by(pair_hashes(first, second), np.column_stack([seen, times]))
+            first, second, counts, times = first[one], second[one], sums[:, 0], sums[:, 1]
+            follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
+            follows[:, 2] = counts
+            follows[np.arange(len(pairs)), 2 + np.minimum(counts, 5)] = 1
+            words, _, told = _sum_by(first, follows)
+            seconds, _, before = _sum_by(second, np.column_stack([times, np.ones_like(times)]))
+            told = np.concatenate([told, np.pad(before, ((0, 0), (0, WORD_COUNTS - 2)))])
+            words, _, told = _sum_by(np.concatenate([words, seconds]), told)
+            values = [_pack_short(pairs, counts[:, None]), zstandard.compress(pack(words, told.astype(np.uint32)), 1)]
+            yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": ["pairs", "told"]})
+
+    return merge
 
 
 def _deal_told(bits: int):
@@ -251,11 +310,11 @@ def _deal_told(bits: int):
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, blobs in _shards(batches):
-        parts = [unpack(blob, np.uint64, np.uint32) for blob in blobs]
+    for blobs in _rows_by_shard(batches):
+        parts = [unpack(zstandard.decompress(blob), np.uint64, np.uint32) for blob in blobs]
         told = np.concatenate([told.reshape(-1, WORD_COUNTS) for _, told in parts]).astype(np.int64)
         words, _, told = _sum_by(np.concatenate([words for words, _ in parts]), told)
-        file = pack(words, told.ravel())
+        file = pack(words, *_coded(told, np.int64))
         yield pa.RecordBatch.from_pydict({"value": pa.array([file], pa.binary())})
 
 
@@ -264,7 +323,8 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs and words (by words seen before them) have counts 1 to 4."""
     for batch in batches:
         for content in batch["content"]:
-            told = unpack(content.as_py(), np.uint64, np.int64)[1].reshape(-1, WORD_COUNTS)
+            words, told, places = unpack(content.as_py(), np.uint64, np.int64, np.uint8)
+            told = told.reshape(-1, WORD_COUNTS)[places.view(f"u{len(places) // len(words)}")]
             before = np.bincount(np.minimum(told[:, 1], 5), minlength=6)[1:5]
             row = [told[:, 0].sum(), (told[:, 0] > 0).sum(), told[:, 1].sum(), *told[:, 3:7].sum(axis=0), *before]
             yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in row], names=[f"t{i}" for i in range(11)])
@@ -306,7 +366,7 @@ class Model:
             return "/" + self.folder[5:].lstrip("/") + "/" + kind
         if "://" not in self.folder:
             return f"{self.folder}/{kind}"
-        return SparkFiles.get(kind)
+        return SparkFiles.get(f"{os.path.basename(self.folder)}/{kind}")
 
 
 class Files:
@@ -314,10 +374,11 @@ class Files:
 
     def __init__(self, model: Model):
         self.model = model
-        self.pairs = self._open(model.local("kind=pairs"), np.uint32) if model.folder else {}
-        self.words = self._open(model.local("words"), np.int64) if model.folder else {}
+        short = np.uint32, np.uint32, np.uint32, np.uint8
+        self.pairs = self._open(model.local("kind=pairs"), *short) if model.folder else {}
+        self.words = self._open(model.local("words"), np.int64, np.uint8) if model.folder else {}
         self.longer = [
-            [self._open(model.local(f"kind={kind}{n}"), np.uint32, np.uint8) for kind in ("grams", "contexts")] for n in range(3, model.order + 1)
+            [self._open(model.local(f"kind={kind}{n}"), *short) for kind in ("grams", "contexts")] for n in range(3, model.order + 1)
         ]
 
     def _open(self, folder: str, *kinds: type) -> dict[int, list[np.ndarray]]:
@@ -325,7 +386,7 @@ class Files:
         files = [np.memmap(f"{folder}/{name}", np.uint8, "r") for name in names if os.path.getsize(f"{folder}/{name}")]
         arrays = [unpack(file, np.uint64, *kinds) for file in files]
         for table in arrays:
-            table[2:] = [places.view(f"u{len(places) // len(table[0])}") for places in table[2:]]
+            table[-1] = table[-1].view(f"u{len(table[-1]) // len(table[-3])}")
         return {int(a[0][0]) >> (64 - self.model.bits): a for a in arrays}
 
     def look_up(self, files: dict, queries: np.ndarray, width: int) -> np.ndarray:
@@ -334,17 +395,19 @@ class Files:
         found = np.zeros((len(wanted), width), np.int64)
         for shard, part in _by_shard(wanted, self.model.bits):
             if shard in files:
-                keys, values, *coded = files[shard]
-                at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
-                known = keys[at] == wanted[part]
-                row = coded[0][at[known]] if coded else at[known]
-                found[part][known] = values.reshape(-1, width)[row]
+                *starts, keys, rows, places_of_rows = files[shard]
+                if starts:
+                    at, known = _find_short(starts[1], keys, wanted[part])
+                else:
+                    at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
+                    known = keys[at] == wanted[part]
+                found[part][known] = rows.reshape(-1, width)[places_of_rows[at[known]]]
         return found[places]
 
     def score(self, texts: list[list[int]]) -> np.ndarray:
         """Columns: tokens, known tokens, base score and model score of each text."""
         model, sizes = self.model, np.array([len(text) for text in texts])
-        grams, starts = _windows(texts, model.order), np.cumsum(sizes) - sizes
+        grams, starts = _windows(_joined(texts, model.order), BEGIN, model.order), np.cumsum(sizes) - sizes
         before, tokens = grams[-2:]
         told = self.look_up(self.words, np.concatenate([tokens, before]), WORD_COUNTS)
         own, first = told[: len(tokens)], told[len(tokens) :]
@@ -372,11 +435,6 @@ def _files(folder: str, shared) -> Files:
     return Files(shared.value)
 
 
-def _drop(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000, order: int = 2) -> Model:
     """Count a model from all ``docs`` (null texts: empty) into files in the
     cluster's shared folder, one shard for about ``shard_bytes`` of text.
@@ -399,25 +457,26 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000, ord
         counted, longer = docs.select(text).mapInArrow(_count_grams(order, bits), "shard int, packed binary"), []
         for n in range(order, 2, -1):
             merged = counted.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(
-                _merge_grams(n), "value binary, kind string")
+                _merge_grams(n, bits), "value binary, kind string")
             merged.select(F.col("value").cast("string"), "kind").write.option("maxRecordsPerFile", 1).partitionBy(
                 "kind").mode("append").text(folder)
             if n < order:
-                _drop(spark, f"{folder}/kind=lower{n + 1}")  # written above, and dealt out by now
+                remove_dirs(spark, f"{folder}/kind=lower{n + 1}")  # written above, and dealt out by now
             sums = spark.read.format("binaryFile").load(f"{folder}/kind=sums{n}").select("content").collect()
             longer.insert(0, discounts(sum(np.frombuffer(row[0], np.int64, 4) for row in sums).tolist()))
             lower = spark.read.format("binaryFile").load(f"{folder}/kind=lower{n}").select("content")
             counted = lower.mapInArrow(_deal_lower(n - 1, bits), "shard int, packed binary")
         merged = counted.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(
-            _merge_pairs, "value binary, kind string")
+            _merge_pairs(bits), "value binary, kind string")
         writer = merged.select(F.col("value").cast("string"), "kind").write.option("maxRecordsPerFile", 1)
         writer.partitionBy("kind").mode("append").text(folder)
         if order > 2:
-            _drop(spark, f"{folder}/kind=lower3")
+            remove_dirs(spark, f"{folder}/kind=lower3")
         told = spark.read.format("binaryFile").load(f"{folder}/kind=told").select("content")
         words = told.mapInArrow(_deal_told(bits), "shard int, packed binary").repartition(1 << bits, "shard")
         words = words.sortWithinPartitions("shard").mapInArrow(_merge_words, "value binary")
         words.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(f"{folder}/words")
+        remove_dirs(spark, f"{folder}/kind=told")
     finally:
         spark.conf.set(CLEANUP, before)
     names = [f"t{i}" for i in range(11)]
@@ -428,8 +487,7 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = 8_000_000, ord
     once, twice = counts[4:6]
     rest = (once * of_words[1] + twice * of_words[2] + (words - once - twice) * of_words[3]) / max(1, pairs)
     if "://" in folder and not folder.startswith("file:"):
-        for kind in ("kind=pairs", "words", *(f"kind={kind}{n}" for n in range(3, order + 1) for kind in ("grams", "contexts"))):
-            spark.sparkContext.addFile(f"{folder}/{kind}", recursive=True)
+        spark.sparkContext.addFile(folder, recursive=True)
     return Model(folder, bits, tokens, words, pairs, discounts(counts[:4]), of_words, rest, tuple(longer))
 
 
