@@ -102,10 +102,12 @@ def _from_planes(planes: np.ndarray) -> np.ndarray:
 
 def _pack_grams(words: np.ndarray, grams: np.ndarray, seen: np.ndarray, times: np.ndarray, ends: list[int]) -> bytes:
     """N-grams (a row for each place, a column for each n-gram, as places in ``words``)
-    in parts that end at ``ends``.  The parts share one vocabulary, frequent words first,
-    as its hashes take most of the room.  Each part is sorted, with steps for the first words."""
+    in parts that end at ``ends``.  The parts share one vocabulary, as its hashes take most
+    of the room: frequent words first, and as steps between the sorted hashes of words about
+    as frequent.  Each part is sorted, with steps for the first words."""
     uses = np.bincount(grams.ravel(), minlength=len(words))
-    common = np.argsort(-uses)[: np.count_nonzero(uses)]
+    used = np.flatnonzero(uses)
+    common = used[np.lexsort((words[used], -np.frexp(uses[used])[1]))]
     rank = np.zeros(len(words), np.int64)
     rank[common] = np.arange(len(common))
     grams, parts = rank[grams], []
@@ -114,21 +116,39 @@ def _pack_grams(words: np.ndarray, grams: np.ndarray, seen: np.ndarray, times: n
         first, *others = grams[:, order]
         arrays = (np.diff(first, prepend=0), *others, seen[order], (times - seen)[order])
         parts.append(np.frombuffer(zstandard.compress(pack(*map(_planes, arrays)), 3), np.uint8))
-    return pack(words[common], *parts)
+    steps = np.diff(words[common], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.ravel()
+    return pack(np.frombuffer(zstandard.compress(steps.tobytes(), 3), np.uint8), *parts)
 
 
 def _unpack_part(blob: bytes, n: int, part: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    words, *packed = unpack(blob, np.uint64, *[np.uint8] * parts)
+    steps, *packed = unpack(blob, *[np.uint8] * (parts + 1))
+    steps = np.frombuffer(zstandard.decompress(steps), np.uint8).reshape(8, -1)
+    words = np.cumsum(steps.T.copy().view(np.uint64).ravel(), dtype=np.uint64)
     first, *others, seen, more = map(_from_planes, unpack(zstandard.decompress(packed[part]), *[np.uint8] * (n + 2)))
     return words, np.stack([np.cumsum(first), *others]), seen, seen + more
 
 
-def _coded(rows: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the place of each row among these in as few bytes as will do."""
+def _coded(rows: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows in a byte each: the 255 most frequent ones and then all others, a code for each
+    row (255: one of the others), and where these others are."""
     places = np.zeros(len(rows), np.int64)
     for column in rows.T:  # ranks of the columns so far, which are fewer than the rows
-        _, one, places = np.unique(places * (column.max() + 1) + column, return_index=True, return_inverse=True)
-    return rows[one].astype(kind).ravel(), places.astype(np.min_scalar_type(len(one) - 1))
+        _, one, places, uses = np.unique(
+            places * (column.max() + 1) + column, return_index=True, return_inverse=True, return_counts=True)
+    common = np.argsort(-uses)[:255]
+    codes = np.full(len(one), 255, np.uint8)
+    codes[common] = np.arange(len(common))
+    codes = codes[places]
+    others = np.flatnonzero(codes == 255)
+    return np.concatenate([rows[one[common]], rows[others]]).astype(kind).ravel(), codes, others.astype(np.uint32)
+
+
+def _decoded(rows: np.ndarray, codes: np.ndarray, others: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The rows at some places."""
+    place = codes[at].astype(np.int64)
+    rare = place == 255
+    place[rare] += np.searchsorted(others, at[rare])
+    return rows[place]
 
 
 def _short_keys(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -222,42 +242,52 @@ def _rows_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         yield [blob for _, blob in group]
 
 
-def _grams_by_shard(batches: Iterator[pa.RecordBatch], n: int, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The n-grams of each shard as columns of words, with their counts."""
-    for blobs in _rows_by_shard(batches):
-        for part in range(parts):
-            grams, seen, times = [], [], []
-            for blob in blobs:
-                words, places, *counts = _unpack_part(blob, n, part, parts)
-                grams.append(words[places])
-                seen.append(counts[0])
-                times.append(counts[1])
-            if any(map(len, seen)):
-                yield np.concatenate(grams, axis=1), np.concatenate(seen), np.concatenate(times)
+def _grams_by_shard(blobs: list[bytes], n: int, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-grams of each of some neighbouring shards as columns of words, with their counts."""
+    for part in range(parts):
+        grams, seen, times = [], [], []
+        for blob in blobs:
+            words, places, *counts = _unpack_part(blob, n, part, parts)
+            grams.append(words[places])
+            seen.append(counts[0])
+            times.append(counts[1])
+        if any(map(len, seen)):
+            yield np.concatenate(grams, axis=1), np.concatenate(seen), np.concatenate(times)
+
+
+def _files_batch(files: dict[str, bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"value": pa.array(files.values(), pa.binary()), "kind": list(files)})
 
 
 def _merge_grams(n: int, bits: int):
-    """For each shard the files of its n-grams and their contexts, how many n-grams have
-    counts 1 to 4, and the shorter n-grams with the number of words seen before them."""
+    """For each shard the files of its n-grams and their contexts, and how many n-grams have
+    counts 1 to 4; for neighbouring shards together, the shorter n-grams with the number of
+    words seen before them."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, seen, times in _grams_by_shard(batches, n, together(bits)):
-            context = context_hashes(grams[:-1])
-            keys, one, counts = _sum_by(pair_hashes(context, grams[-1]), np.column_stack([seen, times]))
-            context, grams, seen = context[one], grams[:, one], counts[:, 0]
-            follows = np.zeros((len(keys), CONTEXT_COUNTS), np.int64)
-            follows[:, 0] = seen
-            follows[np.arange(len(keys)), np.minimum(seen, 3)] = 1
-            contexts, _, told = _sum_by(context, follows)
-            _, one, lower = _sum_by(context_hashes(grams[1:]), np.column_stack([np.ones_like(seen), counts[:, 1]]))
-            words, shorter = np.unique(grams[1:, one], return_inverse=True)
-            values = [
-                _pack_short(keys, seen[:, None]), _pack_short(contexts, told),
-                np.bincount(np.minimum(seen, 5), minlength=6)[1:5].astype(np.int64).tobytes(),
-                _pack_grams(words, shorter.reshape(n - 1, -1), lower[:, 0], lower[:, 1], [len(one)]),
-            ]
-            kinds = [f"grams{n}", f"contexts{n}", f"sums{n}", f"lower{n}"]
-            yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": kinds})
+        for blobs in _rows_by_shard(batches):
+            shorter, told_of = [], []
+            for grams, seen, times in _grams_by_shard(blobs, n, together(bits)):
+                context = context_hashes(grams[:-1])
+                keys, one, counts = _sum_by(pair_hashes(context, grams[-1]), np.column_stack([seen, times]))
+                context, grams, seen = context[one], grams[:, one], counts[:, 0]
+                follows = np.zeros((len(keys), CONTEXT_COUNTS), np.int64)
+                follows[:, 0] = seen
+                follows[np.arange(len(keys)), np.minimum(seen, 3)] = 1
+                contexts, _, told = _sum_by(context, follows)
+                yield _files_batch({
+                    f"grams{n}": _pack_short(keys, seen[:, None]),
+                    f"contexts{n}": _pack_short(contexts, told),
+                    f"sums{n}": np.bincount(np.minimum(seen, 5), minlength=6)[1:5].astype(np.int64).tobytes(),
+                })
+                _, one, lower = _sum_by(context_hashes(grams[1:]), np.column_stack([np.ones_like(seen), counts[:, 1]]))
+                shorter.append(grams[1:, one])
+                told_of.append(lower)
+            grams = np.concatenate(shorter, axis=1)
+            _, one, lower = _sum_by(context_hashes(grams), np.concatenate(told_of))
+            words, places = np.unique(grams[:, one], return_inverse=True)
+            packed = _pack_grams(words, places.reshape(n - 1, -1), lower[:, 0], lower[:, 1], [len(one)])
+            yield _files_batch({f"lower{n}": packed})
 
     return merge
 
@@ -277,7 +307,8 @@ def _merge_pairs(bits: int):
     """For each shard its pairs file, and what its pairs tell of all words."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (first, second), seen, times in _grams_by_shard(batches, 2, together(bits)):
+        shards = (shard for blobs in _rows_by_shard(batches) for shard in _grams_by_shard(blobs, 2, together(bits)))
+        for (first, second), seen, times in shards:
             pairs, one, sums = _sum_by(pair_hashes(first, second), np.column_stack([seen, times]))
             first, second, counts, times = first[one], second[one], sums[:, 0], sums[:, 1]
             follows = np.zeros((len(pairs), WORD_COUNTS), np.int64)
@@ -287,8 +318,10 @@ def _merge_pairs(bits: int):
             seconds, _, before = _sum_by(second, np.column_stack([times, np.ones_like(times)]))
             told = np.concatenate([told, np.pad(before, ((0, 0), (0, WORD_COUNTS - 2)))])
             words, _, told = _sum_by(np.concatenate([words, seconds]), told)
-            values = [_pack_short(pairs, counts[:, None]), zstandard.compress(pack(words, told.astype(np.uint32)), 1)]
-            yield pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary()), "kind": ["pairs", "told"]})
+            yield _files_batch({
+                "pairs": _pack_short(pairs, counts[:, None]),
+                "told": zstandard.compress(pack(words, told.astype(np.uint32)), 1),
+            })
 
     return merge
 
@@ -323,8 +356,8 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs and words (by words seen before them) have counts 1 to 4."""
     for batch in batches:
         for content in batch["content"]:
-            words, told, places = unpack(content.as_py(), np.uint64, np.int64, np.uint8)
-            told = told.reshape(-1, WORD_COUNTS)[places.view(f"u{len(places) // len(words)}")]
+            words, told, *coded = unpack(content.as_py(), np.uint64, np.int64, np.uint8, np.uint32)
+            told = _decoded(told.reshape(-1, WORD_COUNTS), *coded, np.arange(len(words)))
             before = np.bincount(np.minimum(told[:, 1], 5), minlength=6)[1:5]
             row = [told[:, 0].sum(), (told[:, 0] > 0).sum(), told[:, 1].sum(), *told[:, 3:7].sum(axis=0), *before]
             yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in row], names=[f"t{i}" for i in range(11)])
@@ -374,9 +407,9 @@ class Files:
 
     def __init__(self, model: Model):
         self.model = model
-        short = np.uint32, np.uint32, np.uint32, np.uint8
+        short = np.uint32, np.uint32, np.uint32, np.uint8, np.uint32
         self.pairs = self._open(model.local("kind=pairs"), *short) if model.folder else {}
-        self.words = self._open(model.local("words"), np.int64, np.uint8) if model.folder else {}
+        self.words = self._open(model.local("words"), np.int64, np.uint8, np.uint32) if model.folder else {}
         self.longer = [
             [self._open(model.local(f"kind={kind}{n}"), *short) for kind in ("grams", "contexts")] for n in range(3, model.order + 1)
         ]
@@ -385,8 +418,6 @@ class Files:
         names = [name for name in os.listdir(folder) if name.startswith("part-")]
         files = [np.memmap(f"{folder}/{name}", np.uint8, "r") for name in names if os.path.getsize(f"{folder}/{name}")]
         arrays = [unpack(file, np.uint64, *kinds) for file in files]
-        for table in arrays:
-            table[-1] = table[-1].view(f"u{len(table[-1]) // len(table[-3])}")
         return {int(a[0][0]) >> (64 - self.model.bits): a for a in arrays}
 
     def look_up(self, files: dict, queries: np.ndarray, width: int) -> np.ndarray:
@@ -395,13 +426,13 @@ class Files:
         found = np.zeros((len(wanted), width), np.int64)
         for shard, part in _by_shard(wanted, self.model.bits):
             if shard in files:
-                *starts, keys, rows, places_of_rows = files[shard]
+                *starts, keys, rows, codes, others = files[shard]
                 if starts:
                     at, known = _find_short(starts[1], keys, wanted[part])
                 else:
                     at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
                     known = keys[at] == wanted[part]
-                found[part][known] = rows.reshape(-1, width)[places_of_rows[at[known]]]
+                found[part][known] = _decoded(rows.reshape(-1, width), codes, others, at[known])
         return found[places]
 
     def score(self, texts: list[list[int]]) -> np.ndarray:
