@@ -15,7 +15,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil, log2
 
 import numpy as np
@@ -41,9 +41,10 @@ WORD_COUNTS = 8
 CONTEXT_COUNTS = 4
 
 
-def token_hashes(text: bytes) -> list[int]:
+def token_hashes(text: bytes) -> np.ndarray:
     """The words of a text, A-Z lower-cased, and one end."""
-    return [*map(xxhash.xxh3_64_intdigest, text.lower().split()), END]
+    words = text.lower().split()
+    return np.fromiter(chain(map(xxhash.xxh3_64_intdigest, words), [END]), np.uint64, len(words) + 1)
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -207,17 +208,17 @@ def _windows(tokens: np.ndarray, begin: int, n: int) -> np.ndarray:
     return np.stack([tokens[inside + i] for i in range(n)])
 
 
-def _joined(texts: list[list[int]], n: int) -> np.ndarray:
-    marks = [BEGIN] * (n - 1)
-    return np.fromiter((t for text in texts for t in (*marks, *text)), np.uint64)
+def _joined(texts: list[np.ndarray], n: int) -> np.ndarray:
+    marks = np.full(n - 1, BEGIN, np.uint64)
+    return np.concatenate([part for text in texts for part in (marks, text)])
 
 
 def _count_grams(n: int, bits: int):
     """Each task's n-grams, counted and packed by shard."""
 
-    def packed(texts: list[list[int]]) -> pa.RecordBatch:
+    def packed(texts: list[np.ndarray]) -> pa.RecordBatch:
         words, tokens = np.unique(_joined(texts, n), return_inverse=True)
-        grams = _windows(tokens, int(np.searchsorted(words, np.uint64(BEGIN))), n)
+        grams = _windows(tokens.astype(np.int32), int(np.searchsorted(words, np.uint64(BEGIN))), n)
         _, one, counts = np.unique(context_hashes(words[grams]), return_index=True, return_counts=True)
         return _deal_grams(words, grams[:, one], counts, counts, bits)
 
@@ -435,7 +436,7 @@ class Files:
                 found[part][known] = _decoded(rows.reshape(-1, width), codes, others, at[known])
         return found[places]
 
-    def score(self, texts: list[list[int]]) -> np.ndarray:
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Columns: tokens, known tokens, base score and model score of each text."""
         model, sizes = self.model, np.array([len(text) for text in texts])
         grams, starts = _windows(_joined(texts, model.order), BEGIN, model.order), np.cumsum(sizes) - sizes

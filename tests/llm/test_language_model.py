@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from quarry.llm import language_model
@@ -98,3 +99,15 @@ def test_nothing_to_learn_from(spark):
     model = language_model.train(docs.limit(0))
     assert [r["n_known"] for r in language_model.score(docs, model).collect()] == [0]
     assert language_model.score(docs.limit(0), model).count() == 0
+
+
+def test_tables_give_back_every_row():
+    rng = np.random.default_rng(4)
+    for size in (1, 15, 5000, 60_000):
+        hashes = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        rows = rng.zipf(1.3, (len(hashes), 2)).clip(0, 10**6)  # over 255 kinds in the large ones
+        _, starts, keys, table, *coded = language_model.unpack(
+            language_model._pack_short(hashes, rows), np.uint64, np.uint32, np.uint32, np.uint32, np.uint8, np.uint32)
+        at, known = language_model._find_short(starts, keys, hashes)
+        assert known.all() and (language_model._decoded(table.reshape(-1, 2), *coded, at) == rows).all()
+        assert not language_model._find_short(starts, keys, rng.integers(0, 2**63, 1000, dtype=np.uint64))[1].any()
