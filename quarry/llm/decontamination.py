@@ -31,6 +31,7 @@ MASKS = ("111010010111", "110110101011", "101101110101", "111001101101")
 WORD = re.compile(r"\w+")
 WORDS_AT_ONCE = 200_000
 BLOCK_BYTES = 4_000_000  # benchmark text whose seeds a worker holds at a time
+SHORTEST_ITEM = 4  # words; fewer are found in clean texts by chance
 
 
 def words(text: str) -> list[str]:
@@ -116,10 +117,19 @@ def overlaps(texts: list[str], seeds: Seeds, least_words: int, penalty: float) -
     ]
 
 
+def item_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"(?U)\w+")), F.lit(0))
+
+
+def skipped_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark items that are too short to be looked for."""
+    return benchmark.filter(item_words() < SHORTEST_ITEM)
+
+
 def benchmark_blocks(benchmark: DataFrame, masks: tuple[str, ...], block_bytes: int) -> Iterator[Broadcast]:
     """The seeds of the benchmark, sent to the tasks about ``block_bytes`` of text
-    at a time.  Items without text are left out."""
-    benchmark = benchmark.select("item_id", "text").dropna(subset=["text"])
+    at a time.  Items of fewer than ``SHORTEST_ITEM`` words are left out."""
+    benchmark = benchmark.select("item_id", "text").filter(item_words() >= SHORTEST_ITEM)
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, ceil(total / block_bytes))
     for block in range(n_blocks):
@@ -162,8 +172,8 @@ def find_overlaps(
 
     Words are compared in lower case, punctuation aside.  An overlap needs
     ``least_words`` equal words (a shorter item: all of its words), and each
-    differing word costs ``penalty`` equal ones.  Null and empty texts hold
-    nothing; repeated rows are each reported, and so are different texts that
+    differing word costs ``penalty`` equal ones.  Items that ``skipped_items``
+    names are not looked for.  Null and empty texts hold nothing; repeated rows are each reported, and so are different texts that
     share an item_id.  Every block of the benchmark meets all documents."""
     bound_batches(docs)
     blocks = benchmark_blocks(benchmark, masks, block_bytes)

@@ -175,13 +175,14 @@ def fit_trees(
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_rows: int = 20_000) -> Trees:
     """Fit the trees on at most ``sample_rows`` labelled documents, those whose
-    keys hash lowest; rows without a label or a document are left out."""
-    sample = (
-        labels.filter(F.col("quality").isin(0, 1)).select(key, F.col("quality").alias("_quality"))
-        .dropna().dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(sample_rows)
-    )
-    joined = docs.select(key, "text").join(F.broadcast(sample), key)
-    rows = with_counts(joined).select("_quality", "counts.*").toPandas()
+    keys hash lowest; rows without a label or a document are left out, and so are
+    keys with labels of both kinds.  Of documents that share a key, that with the
+    lowest counts stands for all."""
+    agreed = labels.filter(F.col("quality").isin(0, 1)).dropna(subset=[key]).groupBy(key).agg(
+        F.min("quality").alias("_quality"), F.max("quality").alias("_highest"))
+    sample = agreed.filter("_quality = _highest").drop("_highest").orderBy(F.xxhash64(key), key).limit(sample_rows)
+    joined = with_counts(docs.select(key, "text").join(F.broadcast(sample), key))
+    rows = joined.groupBy(key, "_quality").agg(F.min("counts").alias("counts")).select("_quality", "counts.*").toPandas()
     rows = rows.sort_values(list(rows.columns), kind="stable")
     x = features(rows[COUNTS].to_numpy(np.int64).reshape(-1, len(COUNTS)))
     return fit_trees(x, rows["_quality"].to_numpy(float), list(FEATURES.values()))

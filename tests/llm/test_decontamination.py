@@ -52,3 +52,10 @@ def test_no_benchmark_and_no_documents(spark):
     benchmark = spark.createDataFrame([(1, "some text")], "item_id long, text string")
     assert decontamination.find_overlaps(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_of_a_few_words_are_skipped_and_reported(spark):
+    docs = spark.createDataFrame([(1, "Yes, that is a clean text."), (2, "so what is the answer then")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "What is the answer?"), (3, None)], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.drop_overlapping(docs, benchmark).collect()] == [1]
+    assert {r["item_id"] for r in decontamination.skipped_items(benchmark).collect()} == {1, 3}

@@ -53,3 +53,16 @@ def test_without_labels_only_the_base_rules_judge(spark):
     rows = quality.judge(docs, quality.fit(docs, labels)).orderBy("doc_id").collect()
     assert [(r["n_words"], r["kept"]) for r in rows] == [(60, True), (0, False)]
     assert quality.judge(docs.limit(0), quality.fit(docs, labels)).count() == 0
+
+
+def test_conflicting_labels_are_left_out_in_any_order(spark):
+    texts = [" ".join(f"{'$$$' * (i % 2)}w{i * j}" for j in range(60)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, "again")] * 50, "doc_id long, text string")
+    agreed = [(i, 1 - i % 2) for i in range(40)]
+    conflicting = [(7, 1), (8, 0)]
+    fitted = [
+        quality.fit(docs, spark.createDataFrame(rows, "doc_id long, quality int"))
+        for rows in (agreed + conflicting, conflicting[::-1] + agreed[::-1], [x for x in agreed if x[0] not in (7, 8)])
+    ]
+    for trees in fitted[1:]:
+        assert trees.base == fitted[0].base and (trees.value == fitted[0].value).all()
