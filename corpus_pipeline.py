@@ -17,7 +17,7 @@ from quarry.sources.tables import read_raw
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; null and empty texts go."""
     trees = quality.fit(docs, read_raw(spark, sf_dir, "labels"))
     return quality.judge(docs, trees).filter("kept").select(docs.columns)
 
@@ -56,7 +56,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def byte_level_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, which decode to the text."""
+    """The documents with their token ids, which decode to the text (null and empty
+    texts have none)."""
     encoded = byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
