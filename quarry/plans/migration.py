@@ -284,10 +284,20 @@ FROM s FULL OUTER JOIN t ON s.order_id = t.order_id
 """
 
 
+def extent(orders: DataFrame) -> DataFrame:
+    """One row: how many orders there are, and the newest created_at."""
+    return orders.agg(F.count(F.lit(1)).alias("orders"), F.max("created_at").alias("newest"))
+
+
 def sync_status(source: DataFrame, target: DataFrame) -> DataFrame:
     """Counts, their difference and lag of the newest created_at, in seconds."""
-    s = source.agg(F.count(F.lit(1)).alias("source_count"), F.max("created_at").alias("_sn"))
-    t = target.agg(F.count(F.lit(1)).alias("target_count"), F.max("created_at").alias("_tn"))
+    return extent_difference(extent(source), extent(target))
+
+
+def extent_difference(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The same from the extents of both sides."""
+    s = source.select(F.col("orders").alias("source_count"), F.col("newest").alias("_sn"))
+    t = target.select(F.col("orders").alias("target_count"), F.col("newest").alias("_tn"))
     micros = F.unix_micros(F.col("_sn").cast("timestamp")) - F.unix_micros(F.col("_tn").cast("timestamp"))
     return s.crossJoin(t).select(
         "source_count", "target_count",

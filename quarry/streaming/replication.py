@@ -140,9 +140,13 @@ def run_replication(spark: SparkSession, source: str, state_dir: str, checkpoint
     """Replicate the change log under ``source`` (a file or folder of Parquet).
 
     With ``monitor_dir`` each micro-batch also appends a sync-status sample of
-    the replica against ``monitored_source``.
+    the replica against ``monitored_source``, which is summed up once, at the start.
     """
     pin_utc(spark)
+    monitored = None
+    if monitor_dir is not None and monitored_source is not None:
+        totals = migration.extent(monitored_source)
+        monitored = spark.createDataFrame([totals.first()], totals.schema)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -152,16 +156,16 @@ def run_replication(spark: SparkSession, source: str, state_dir: str, checkpoint
 
     def handle(df: DataFrame, batch_id: int) -> None:
         state = apply_micro_batch(df, batch_id, state_dir)
-        if monitor_dir is not None and monitored_source is not None:
-            sample_lag(monitored_source, target_rows(state), batch_id, monitor_dir)
+        if monitored is not None:
+            sample_lag(monitored, target_rows(state), batch_id, monitor_dir)
 
     query = log.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def sample_lag(source: DataFrame, target: DataFrame, batch_id: int, monitor_dir: str) -> None:
+def sample_lag(source_extent: DataFrame, target: DataFrame, batch_id: int, monitor_dir: str) -> None:
     """Append one sync-status sample, lag classed zero, under_1s or over_1s."""
-    status = migration.sync_status(source, target)
+    status = migration.extent_difference(source_extent, migration.extent(target))
     lag = F.col("lag_seconds")
     cls = F.when(lag.isNull(), F.lit(None)).when(lag == 0, "zero").when(F.abs(lag) < 1, "under_1s").otherwise("over_1s")
     row = status.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "source_count", "target_count", "count_diff",
