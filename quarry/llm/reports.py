@@ -152,7 +152,7 @@ def source_mix(spark: SparkSession, folder: str, weights: tuple[int, ...] = (1,
     Sources get the weights in turn, in the order of their names (null last);
     texts that are mostly letters are drawn first."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    letters = F.length(F.regexp_replace("text", r"[^\p{L}\s]+", "")) / F.length("text")
+    letters = F.try_divide(F.length(F.regexp_replace("text", r"[^\p{L}\s]+", "")), F.length("text"))
     docs = read_raw(spark, folder, "documents")
     names = docs.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % len(weights) + 1).cast("int"))

@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from quarry.llm import mixing
+from quarry.llm import mixing, reports
 
 SCHEMA = "doc_id long, source string, size long, quality double, target string"
 
@@ -61,3 +61,10 @@ def test_no_documents_and_no_weights(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA), table).count() == 0
     rows = mixing.mix(spark.createDataFrame([(1, "a", 10, 1.0, "")], SCHEMA), table).collect()
     assert [(r["target"], r["taken"]) for r in rows] == [(0.0, 0)]
+
+
+def test_empty_texts_count_no_words(spark, tmp_path):
+    texts = [(1, "", "a"), (2, None, "a"), (3, "one two three", "a"), (4, " \n", None), (5, "", "blank")]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["size"], r["taken"]) for r in reports.source_mix(spark, str(tmp_path)).collect()}
+    assert found == {1: (0, 0), 2: (0, 0), 3: (3, 3), 4: (0, 0), 5: (0, 0)}
